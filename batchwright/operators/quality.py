@@ -49,8 +49,13 @@ def column_status(df: DataFrame, contract: TableContract) -> list[tuple[str, str
     Status is ``ok``, ``missing`` (contract only) or ``extra`` (table only);
     names compare exactly and order does not matter.
     """
+    return names_status(df.columns, contract)
+
+
+def names_status(names: Sequence[str], contract: TableContract) -> list[tuple[str, str]]:
+    """:func:`column_status` for a plain list of names, such as a CSV header."""
     expected = list(contract.columns)
-    actual = list(df.columns)
+    actual = list(names)
     out = [(c, "ok" if c in actual else "missing") for c in expected]
     out += [(c, "extra") for c in actual if c not in expected]
     return out
