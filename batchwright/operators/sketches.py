@@ -1,0 +1,60 @@
+"""Bounded-memory summaries computed per partition and merged with Spark.
+
+Heavy hitters use the Misra-Gries summary (Misra and Gries, 1982): with ``k``
+counters it under-counts every value by at most ``n / (k + 1)`` for a stream
+of ``n`` items. Summaries of disjoint partitions add up (Agarwal et al.,
+"Mergeable Summaries", 2012): summing per-partition counters of a value
+under-counts it by at most ``N / (k + 1)`` over the whole table. Each task
+therefore keeps at most ``k`` counters, the shuffle carries at most ``k`` rows
+per task, and the merge is an ordinary ``groupBy().sum()``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_TOTAL = "__total__"
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    counters: dict = {}
+    seen = 0
+    for pdf in batches:
+        col = pdf["value"]
+        seen += len(col)
+        for value, count in col.dropna().value_counts(sort=False).items():
+            counters[value] = counters.get(value, 0) + int(count)
+        if len(counters) > k:
+            # Subtract the (k+1)-th largest count from every counter and drop the non-positive ones.
+            cut = sorted(counters.values(), reverse=True)[k]
+            counters = {v: c - cut for v, c in counters.items() if c > cut}
+    out = pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values()), "kind": "item"})
+    total = pd.DataFrame({"value": [None], "count": [seen], "kind": [_TOTAL]})
+    yield pd.concat([out, total], ignore_index=True).astype({"count": "int64"})
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+    """(value, count_estimate, total_rows) for candidate heavy values of ``column``.
+
+    ``count_estimate`` is within ``total_rows / (k + 1)`` below the true count
+    of every value it reports, and any value whose true count exceeds that
+    bound is reported. NULLs are not counted as values but count in the total.
+    """
+    value_type = df.schema[column].dataType.simpleString()
+    summaries = df.select(F.col(column).alias("value")).mapInPandas(
+        lambda it: _misra_gries(it, k), f"value {value_type}, count bigint, kind string")
+    merged = summaries.groupBy("kind", "value").agg(F.sum("count").alias("count"))
+    total = merged.where(F.col("kind") == _TOTAL).select(F.col("count").alias("total_rows"))
+    items = merged.where(F.col("kind") == "item").select("value", F.col("count").alias("count_estimate"))
+    return _attach_total(items, total)
+
+
+def _attach_total(items: DataFrame, total: DataFrame) -> DataFrame:
+    # The total is exactly one row (a global sum), so broadcasting it is safe
+    # and keeps the constant join key from sending every item to one task.
+    return (items.withColumn("_one", F.lit(1))
+            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one"))
