@@ -170,6 +170,8 @@ def quarantine(df: DataFrame, valid_path: str, quarantine_path: str,
                rules: Sequence[Rule] = QUARANTINE_RULES) -> tuple[DataFrame, DataFrame]:
     """Write rows passing every rule to ``valid_path`` and the rest, tagged, to ``quarantine_path``.
 
+    Both paths must not exist yet: the split never replaces earlier output.
+
     The tagged rows are persisted for the two writes so the source is read
     once; if an executor is lost, the lost blocks are recomputed from the
     source. Returns the two written outputs read back.
@@ -177,8 +179,8 @@ def quarantine(df: DataFrame, valid_path: str, quarantine_path: str,
     tagged = tag_failed_rules(df, rules).persist()
     try:
         ok = F.size("failed_rules") == 0
-        tagged.where(ok).drop("failed_rules").write.mode("overwrite").parquet(valid_path)
-        tagged.where(~ok).write.mode("overwrite").parquet(quarantine_path)
+        tagged.where(ok).drop("failed_rules").write.parquet(valid_path)
+        tagged.where(~ok).write.parquet(quarantine_path)
     finally:
         tagged.unpersist()
     spark = df.sparkSession

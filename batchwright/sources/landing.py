@@ -170,13 +170,13 @@ def load_with_quarantine(spark: SparkSession, path: str, contract: TableContract
     parsed = read_csv_with_quarantine(spark, path, contract).persist()
     try:
         bad = F.col(CORRUPT_COLUMN).isNotNull()
-        parsed.where(~bad).drop(CORRUPT_COLUMN).write.mode("overwrite").parquet(good_path)
-        parsed.where(bad).write.mode("overwrite").parquet(quarantine_path)
+        parsed.where(~bad).drop(CORRUPT_COLUMN).write.parquet(good_path)
+        parsed.where(bad).write.parquet(quarantine_path)
     finally:
         parsed.unpersist()
     return spark.read.parquet(good_path), spark.read.parquet(quarantine_path)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a DataFrame as a landing CSV table folder ``path`` (part files with headers)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write a DataFrame as a new landing CSV table folder ``path`` (part files with headers)."""
+    df.write.options(**WRITE_OPTIONS).csv(path)
