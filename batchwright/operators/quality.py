@@ -255,6 +255,23 @@ def _report_part(agg_rows: DataFrame, table: str, check: str, severity: str,
                            F.lit(severity).alias("severity"), detail.alias("detail"))
 
 
+def row_rules_report(df: DataFrame, contract: TableContract, table: str | None = None) -> DataFrame:
+    """Report rows of every row-level rule of a table (required values and row rules).
+
+    All of them are evaluated in a single global aggregate, i.e. one scan of
+    the columns they need, however many rules the contract has.
+    """
+    items = [("not_null", c, ERROR, "NULL values in a required column", F.col(c).isNull())
+             for c in contract.required]
+    items += [(r.check_name, r.column, r.severity, r.describe(), r.failed()) for r in contract.rules]
+    agg = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (*_, cond) in enumerate(items)])
+    structs = [F.struct(F.lit(table or contract.table).alias("table_name"), F.lit(check).alias("check_name"),
+                        F.lit(col).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("violations"),
+                        F.lit(sev).alias("severity"), F.lit(detail).alias("detail"))
+               for i, (check, col, sev, detail, _) in enumerate(items)]
+    return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
 def validation_report(spark: SparkSession, tables: Mapping[str, DataFrame],
                       contracts: Mapping[str, TableContract]) -> DataFrame:
     """One row per rule of every table, passing rules included.
@@ -281,20 +298,11 @@ def validation_report(spark: SparkSession, tables: Mapping[str, DataFrame],
                             "; ".join(f"{c}: expected {e}, got {a}" for c, e, a in wrong) or "all match"))
         if wrong:
             continue
-        parts.append(_report_part(null_counts(df, contract.required).withColumnRenamed("nulls", "violations"),
-                                  name, "not_null", ERROR, F.lit("NULL values in a required column")))
+        parts.append(row_rules_report(df, contract, name))
         dup = duplicate_key_count(df, contract.key).select(
             F.lit("*").alias("column_name"), F.col("c0").alias("violations"))
         parts.append(_report_part(dup, name, "duplicate_keys", WARN,
                                   F.lit("key values on more than one row: " + ", ".join(contract.key))))
-        by_check: dict[str, list[Rule]] = {}
-        for r in contract.rules:
-            by_check.setdefault(r.check_name, []).append(r)
-        for check, rules in by_check.items():
-            counts = rule_violation_counts(df, rules)
-            details = F.create_map(*[x for r in rules for x in (F.lit(r.column), F.lit(r.describe()))])
-            parts.append(_report_part(counts, name, check, rules[0].severity,
-                                      F.element_at(details, F.col("column_name"))))
     out = spark.createDataFrame(static_rows, REPORT_SCHEMA)
     for p in parts:
         out = out.unionByName(p)
