@@ -9,7 +9,7 @@ skew splitting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from batchwright.contracts import Rule
 from batchwright.functions.time import utc_day
 from batchwright.operators import dedupe
 from batchwright.operators.ordered import prefix_max
+from batchwright.plans.curation import SNAPSHOT_BATCH
 from batchwright.plans.sales import line_kind
 from batchwright.retail.contracts import CONTRACTS, TABLES
+from batchwright.retail.recipes import RECIPES
 from batchwright.sources.tables import read_table, read_tables
 
 
@@ -167,10 +169,14 @@ def tag_failed_rules(df: DataFrame, rules: Sequence[Rule] = QUARANTINE_RULES) ->
 
 
 def quarantine(df: DataFrame, valid_path: str, quarantine_path: str,
-               rules: Sequence[Rule] = QUARANTINE_RULES) -> tuple[DataFrame, DataFrame]:
+               rules: Sequence[Rule] = QUARANTINE_RULES,
+               curate: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Write rows passing every rule to ``valid_path`` and the rest, tagged, to ``quarantine_path``.
 
-    Both paths must not exist yet: the split never replaces earlier output.
+    ``curate`` (for example a table's curation recipe) is applied to the
+    passing rows before they are written; quarantined rows keep their raw
+    values so they can be inspected and replayed. Both paths must not exist
+    yet: the split never replaces earlier output.
 
     The tagged rows are persisted for the two writes so the source is read
     once; if an executor is lost, the lost blocks are recomputed from the
@@ -179,7 +185,8 @@ def quarantine(df: DataFrame, valid_path: str, quarantine_path: str,
     tagged = tag_failed_rules(df, rules).persist()
     try:
         ok = F.size("failed_rules") == 0
-        tagged.where(ok).drop("failed_rules").write.parquet(valid_path)
+        valid = tagged.where(ok).drop("failed_rules")
+        (valid if curate is None else curate(valid)).write.parquet(valid_path)
         tagged.where(~ok).write.parquet(quarantine_path)
     finally:
         tagged.unpersist()
@@ -189,7 +196,7 @@ def quarantine(df: DataFrame, valid_path: str, quarantine_path: str,
 
 def quarantine_invalid_transactions_job(spark: SparkSession, folder: str,
                                         output_root: str | None = None) -> DataFrame:
-    """Split transactions into valid and quarantined rows; return every row with its failed rules.
+    """Split transactions into curated valid rows and quarantined rows; return every row's failed rules.
 
     Without ``output_root`` the outputs go to a fresh folder under the shared
     checkpoint folder.
@@ -198,7 +205,8 @@ def quarantine_invalid_transactions_job(spark: SparkSession, folder: str,
 
     root = output_root or scratch_path(spark, "quarantine")
     valid, bad = quarantine(read_table(spark, folder, "transactions"),
-                            f"{root}/transactions", f"{root}/transactions_quarantine")
+                            f"{root}/transactions", f"{root}/transactions_quarantine",
+                            curate=lambda df: RECIPES["transactions"](df, SNAPSHOT_BATCH))
     empty = F.array().cast("array<string>")
     return (valid.select("invoice_id", "line", empty.alias("failed_rules"))
             .unionByName(bad.select("invoice_id", "line", "failed_rules")))

@@ -13,6 +13,8 @@ and a quoted empty field (``""``) is the empty string.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -160,9 +162,13 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, contract: TableCont
 
 
 def load_with_quarantine(spark: SparkSession, path: str, contract: TableContract,
-                         good_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+                         good_path: str, quarantine_path: str,
+                         curate: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Write good records to ``good_path`` and malformed ones (with raw text) to ``quarantine_path``.
 
+    ``curate`` (for example the table's recipe) is applied to the good records
+    before they are written.
+
     The parsed file is persisted across the two writes (Spark also requires
     a materialised input before filtering on the raw-record column); lost
     blocks are recomputed from the file. Returns both outputs read back.
@@ -170,7 +176,8 @@ def load_with_quarantine(spark: SparkSession, path: str, contract: TableContract
     parsed = read_csv_with_quarantine(spark, path, contract).persist()
     try:
         bad = F.col(CORRUPT_COLUMN).isNotNull()
-        parsed.where(~bad).drop(CORRUPT_COLUMN).write.parquet(good_path)
+        good = parsed.where(~bad).drop(CORRUPT_COLUMN)
+        (good if curate is None else curate(good)).write.parquet(good_path)
         parsed.where(bad).write.parquet(quarantine_path)
     finally:
         parsed.unpersist()

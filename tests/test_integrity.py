@@ -58,3 +58,18 @@ def test_overlap_pairs_include_exact_repeats(spark):
         "start string, end string, discont double, description string, category string, sub_category string",
     ).withColumn("start", F.to_date("start")).withColumn("end", F.to_date("end"))
     assert integrity.overlapping_discount_campaigns(df).count() == 3
+
+
+def test_quarantine_writes_curated_valid_rows_and_tagged_rest(spark, small_dir):
+    import uuid
+
+    from batchwright.session import checkpoint_root
+
+    root = f"{checkpoint_root(spark)}/test-quarantine-{uuid.uuid4().hex}"
+    tagged = integrity.quarantine_invalid_transactions_job(spark, small_dir, output_root=root)
+    valid = spark.read.parquet(f"{root}/transactions")
+    bad = spark.read.parquet(f"{root}/transactions_quarantine")
+    total = spark.read.parquet(f"{small_dir}/transactions.parquet").count()
+    assert valid.count() + bad.count() == total == tagged.count()
+    assert {"ingestion_timestamp", "batch_date", "source_system", "load_type"} <= set(valid.columns)
+    assert bad.where(F.size("failed_rules") == 0).count() == 0
