@@ -38,3 +38,8 @@ def test_catalog_schemas(spark, small_dir):
     assert stores[6] == ("latitude", "decimal(10,6)")
     assert [r.column_name for r in rows if r.table_name == "customers"][-4:] == [
         "ingestion_timestamp", "batch_date", "source_system", "load_type"]
+
+
+def test_catalog_matches_sql(spark, small_dir):
+    assert_same(curation.curate_catalog_job(spark, small_dir), duck(small_dir),
+                sql.statement("plans", "curate_catalog"))

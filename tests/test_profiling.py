@@ -48,3 +48,12 @@ def test_cleaning_changes_and_required_nulls(spark, small_dir):
         else:
             assert r.nulls_curated == r.nulls_raw
     assert any(r.nulls_curated > r.nulls_raw for r in req if r.table_name == "customers")
+
+
+def test_cleaning_audits_match_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        con = duck(folder)
+        assert_same(profiling.cleaning_change_report_job(spark, folder), con,
+                    sql.statement("plans", "cleaning_change_report"))
+        assert_same(profiling.required_after_cleaning_job(spark, folder), con,
+                    sql.statement("plans", "required_after_cleaning"))

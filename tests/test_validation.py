@@ -102,3 +102,9 @@ def test_violation_sample_is_bounded_and_repeatable(spark):
     a = quality.violation_sample(df.repartition(7), [rule], ["invoice_id", "line"]).collect()
     b = quality.violation_sample(df.repartition(3), [rule], ["invoice_id", "line"]).collect()
     assert len(a) == 100 and sorted(a) == sorted(b)
+
+
+@pytest.mark.parametrize("name,job", [("check_columns", validation.check_columns_job),
+                                      ("check_types", validation.check_types_job)])
+def test_schema_checks_match_sql(spark, small_dir, name, job):
+    assert_same(job(spark, small_dir), duck(small_dir), sql.statement("plans", name))
