@@ -25,8 +25,9 @@ def connected_components(membership: DataFrame, nodes: DataFrame | None = None)
 
     ``membership`` has columns ``node`` and ``group``; ``nodes`` (column
     ``node``) adds nodes without any group, which form components of one.
-    Rounds repeat until no label changes; the number of rounds grows with
-    the longest chain of links, not with the data size.
+    Rounds repeat until no label changes. With pointer jumping the number of
+    rounds grows with the logarithm of the longest chain of links, not with
+    the data size.
     """
     m = membership.select("node", "group").where(F.col("group").isNotNull()).distinct().checkpoint()
     all_nodes = m.select("node")
@@ -36,11 +37,18 @@ def connected_components(membership: DataFrame, nodes: DataFrame | None = None)
     while True:
         group_min = m.join(labels, "node").groupBy("group").agg(F.min("label").alias("group_label"))
         node_min = m.join(group_min, "group").groupBy("node").agg(F.min("group_label").alias("candidate"))
-        updated = (labels.join(node_min, "node", "left")
+        stepped = (labels.join(node_min, "node", "left")
                    .select("node", F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label")))
-                           .alias("label"), (F.col("candidate") < F.col("label")).alias("_moved"))
+                           .alias("label"), F.col("label").alias("_before"))
                    .checkpoint())
-        moved = updated.where(F.col("_moved")).count()
-        labels = updated.drop("_moved")
+        # Pointer jumping: a node's label is itself a node of the same component, whose own
+        # label may already be smaller; taking it halves long chains every round.
+        parents = stepped.select(F.col("node").alias("label"), F.col("label").alias("_parent"))
+        jumped = (stepped.join(parents, "label", "left")
+                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_parent"), F.col("label"))).alias("label"),
+                          "_before")
+                  .checkpoint())
+        moved = jumped.where(F.col("label") < F.col("_before")).count()
+        labels = jumped.drop("_before")
         if moved == 0:
             return labels.withColumnRenamed("label", "component")

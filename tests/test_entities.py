@@ -86,3 +86,14 @@ def test_anomaly_scores_cover_every_line(spark, small_dir):
     assert scores.count() == t.count()
     flagged = scores.where("flagged").count()
     assert 0 < flagged < t.count()
+
+
+def test_components_of_a_long_chain(spark):
+    from batchwright.operators.graph import connected_components
+
+    # Node i shares group i with node i + 1: one chain of 200 nodes, plus a lone node.
+    pairs = [(i, f"g{i}") for i in range(200)] + [(i + 1, f"g{i}") for i in range(199)]
+    membership = spark.createDataFrame(pairs, "node long, group string")
+    nodes = spark.createDataFrame([(1000,)], "node long")
+    got = {r.node: r.component for r in connected_components(membership, nodes).collect()}
+    assert got == {**{i: 0 for i in range(200)}, 1000: 1000}
