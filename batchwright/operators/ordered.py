@@ -38,21 +38,21 @@ def prefix_max(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Co
     """
     b = "_pm_bucket"
     v = "_pm_value"
-    keyed = df.withColumn(b, bucket).withColumn(v, value)
-    parts = [*partition_by, b]
+    # Keys are wrapped in one-field structs: a struct is never NULL and compares
+    # its NULL fields as equal, so a plain equi-join on them is null-safe and
+    # uses exactly the window's partitioning (no second shuffle of the rows).
+    keys = [f"_pm_p{i}" for i in range(len(partition_by))]
+    keyed = (df.withColumns({k: F.struct(F.col(p).alias("v")) for k, p in zip(keys, partition_by)})
+             .withColumn(b, bucket).withColumn(v, value))
+    parts = [*keys, b]
     frame_end = Window.currentRow if inclusive else -1
     inner_w = Window.partitionBy(*parts).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
     inside = keyed.withColumn("_pm_inside", F.max(v).over(inner_w))
 
     summary = keyed.groupBy(*parts).agg(F.max(v).alias("_pm_bucket_max"))
-    carry_w = Window.partitionBy(*partition_by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*[F.col(p).alias(f"_pm_k{i}") for i, p in enumerate(parts)],
-                           F.max("_pm_bucket_max").over(carry_w).alias("_pm_carry"))
-
-    cond = None
-    for i, p in enumerate(parts):
-        eq = inside[p].eqNullSafe(carry[f"_pm_k{i}"])
-        cond = eq if cond is None else cond & eq
-    joined = inside.join(carry, cond, "left")
+    carry_w = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*parts, F.max("_pm_bucket_max").over(carry_w).alias("_pm_carry"))
+
+    joined = inside.join(carry, parts, "left")
     return (joined.withColumn(out, F.greatest(F.col("_pm_inside"), F.col("_pm_carry")))
-            .drop(b, v, "_pm_inside", "_pm_carry", *[f"_pm_k{i}" for i in range(len(parts))]))
+            .drop(*parts, v, "_pm_inside", "_pm_carry"))

@@ -32,8 +32,8 @@ def test_reports_match_sql(spark, request, name, folder):
 
 
 def test_prefix_max_equals_plain_window(spark):
-    # One hot key holding most rows, several small ones, ties in the order.
-    rows = [(1 if i % 4 else i % 7, i // 3, i) for i in range(400)]
+    # One hot key holding most rows, several small ones, a NULL key, ties in the order.
+    rows = [(None if i % 13 == 0 else (1 if i % 4 else i % 7), i // 3, i) for i in range(400)]
     df = spark.createDataFrame(rows, "k int, t int, v int")
     split = prefix_max(df, ["k"], [F.col("t"), F.col("v")], bucket=(F.col("t") / 10).cast("int"),
                        value=F.struct("t", "v"), out="m", inclusive=False)
