@@ -39,4 +39,4 @@ def test_prefix_max_equals_plain_window(spark):
                        value=F.struct("t", "v"), out="m", inclusive=False)
     w = Window.partitionBy("k").orderBy("t", "v").rowsBetween(Window.unboundedPreceding, -1)
     plain = df.withColumn("m", F.max(F.struct("t", "v")).over(w))
-    assert sorted(split.collect()) == sorted(plain.collect())
+    assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
