@@ -39,7 +39,7 @@ def whitespace_form(c: ColumnOrName) -> Column:
     The trim removes U+0020 only, so an outer tab survives and then becomes a
     single space: ``"\\tNA"`` gives ``" NA"``.
     """
-    return collapse_whitespace(F.trim(F.regexp_replace(_col(c), NBSP, " ")))
+    return collapse_whitespace(F.trim(F.translate(_col(c), NBSP, " ")))
 
 
 def is_placeholder(c: ColumnOrName, tokens: tuple[str, ...] = PLACEHOLDER_TOKENS) -> Column:

@@ -93,14 +93,16 @@ def placeholder_profile(df: DataFrame, table: str) -> DataFrame:
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, non_null bigint, padded bigint, nbsp bigint, "
                 "placeholders bigint")
+    # Each whitespace form is computed once in a projection, then only compared.
+    forms = df.select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)],
+                      *[text.whitespace_form(c).alias(f"f{i}") for i, c in enumerate(cols)])
     aggs = []
-    for i, c in enumerate(cols):
-        col = F.col(c)
-        form = text.whitespace_form(col)
+    for i in range(len(cols)):
+        col, form = F.col(f"v{i}"), F.col(f"f{i}")
         aggs += [F.count(col).alias(f"n{i}"), F.count_if(form != col).alias(f"p{i}"),
                  F.count_if(F.contains(col, F.lit(text.NBSP))).alias(f"s{i}"),
                  F.count_if(text.is_placeholder(form)).alias(f"h{i}")]
-    agg = df.agg(*aggs)
+    agg = forms.agg(*aggs)
     return _explode_structs(agg, [
         F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
                  F.col(f"n{i}").cast("bigint").alias("non_null"), F.col(f"p{i}").cast("bigint").alias("padded"),
