@@ -97,3 +97,12 @@ def test_components_of_a_long_chain(spark):
     nodes = spark.createDataFrame([(1000,)], "node long")
     got = {r.node: r.component for r in connected_components(membership, nodes).collect()}
     assert got == {**{i: 0 for i in range(200)}, 1000: 1000}
+
+
+def test_clusters_match_sql(spark, small_dir, odd_dir):
+    from batchwright import sql
+    from conftest import assert_same, duck
+
+    for folder in (small_dir, odd_dir):
+        assert_same(entities.customer_identity_clusters_job(spark, folder), duck(folder),
+                    sql.statement("plans", "customer_identity_clusters"))

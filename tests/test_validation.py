@@ -108,3 +108,8 @@ def test_violation_sample_is_bounded_and_repeatable(spark):
                                       ("check_types", validation.check_types_job)])
 def test_schema_checks_match_sql(spark, small_dir, name, job):
     assert_same(job(spark, small_dir), duck(small_dir), sql.statement("plans", name))
+
+
+def test_check_range_matches_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        assert_same(validation.check_range_job(spark, folder), duck(folder), sql.statement("plans", "check_range"))
