@@ -162,6 +162,17 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
             .select(key_text(key).alias("key_values"), "rows"))
 
 
+def duplicate_key_sample(df: DataFrame, key: Sequence[str], n: int = 20) -> DataFrame:
+    """The first ``n`` repeated keys in key order (NULL parts first), with their row counts.
+
+    A top-``n`` over the repeated keys: each task keeps at most ``n`` keys,
+    so the sample is repeatable and cheap however many keys repeat.
+    """
+    found = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+             .orderBy(*[F.col(k).asc_nulls_first() for k in key]).limit(n))
+    return found.select(key_text(key).alias("key_values"), "rows")
+
+
 def duplicate_key_count(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row, one column ``c0``: how many key values occur more than once."""
     return (df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))

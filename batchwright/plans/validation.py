@@ -44,6 +44,15 @@ def duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return _union(parts)
 
 
+def duplicate_key_sample_job(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first ``n`` repeated keys of transactions and of discounts, in key order."""
+    parts = []
+    for name in ("transactions", "discounts"):
+        found = quality.duplicate_key_sample(read_table(spark, folder, name), CONTRACTS[name].key, n)
+        parts.append(found.select(F.lit(name).alias("table_name"), "key_values", "rows"))
+    return _union(parts)
+
+
 def duplicate_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Full transactions rows whose (invoice_id, line) occurs more than once."""
     return quality.duplicate_rows(read_table(spark, folder, "transactions"), CONTRACTS["transactions"].key)

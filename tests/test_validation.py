@@ -17,6 +17,7 @@ JOBS = {
     "check_not_null": validation.check_not_null_job,
     "duplicate_keys": validation.duplicate_keys_job,
     "duplicate_rows": validation.duplicate_rows_job,
+    "duplicate_key_sample": validation.duplicate_key_sample_job,
     "violation_sample": validation.violation_sample_job,
     "check_lower_bound": validation.check_lower_bound_job,
     "check_allowed_values": validation.check_allowed_values_job,
