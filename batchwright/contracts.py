@@ -94,8 +94,20 @@ class Rule:
         raise ValueError(f"unknown rule kind {self.kind!r}")
 
     def failed(self, col: Column | None = None) -> Column:
-        """Like :meth:`violation` but never NULL: NULL values pass."""
-        return F.coalesce(self.violation(col), F.lit(False))
+        """Like :meth:`violation` but never NULL: NULL values pass.
+
+        Written as ``value IS NOT NULL AND violation`` (rather than a
+        ``coalesce``) so that, used as a filter, membership rules and
+        lower-bound rules reach the Parquet scan as pushed filters. A rule
+        with an upper bound also tests ``isnan`` explicitly: NaN fails it, but
+        Parquet writers leave NaN out of column statistics, so a pushed
+        ``value > upper`` could skip the row group that holds it.
+        """
+        c = F.col(self.column) if col is None else col
+        bad = self.violation(c)
+        if self.kind == "range" and self.upper is not None:
+            bad = bad | F.isnan(c.cast("double"))
+        return c.isNotNull() & bad
 
     def describe(self) -> str:
         if self.kind == "range":

@@ -114,3 +114,15 @@ def test_schema_checks_match_sql(spark, small_dir, name, job):
 def test_check_range_matches_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert_same(validation.check_range_job(spark, folder), duck(folder), sql.statement("plans", "check_range"))
+
+
+def test_nan_fails_an_upper_bound_even_when_statistics_omit_it(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Parquet statistics written by Arrow leave NaN out of min/max.
+    pq.write_table(pa.table({"v": [1.0, float("nan"), 2.0, None]}), str(tmp_path / "t.parquet"))
+    df = spark.read.parquet(str(tmp_path / "t.parquet"))
+    rule = Rule("range", "v", "range", lower=0, upper=5)
+    assert df.where(rule.failed()).count() == 1
+    assert df.where(Rule("range", "v", "range", lower=1.5).failed()).count() == 1
