@@ -339,3 +339,38 @@ def refund_to_sale_match(transactions: DataFrame) -> DataFrame:
 
 def refund_to_sale_match_job(spark: SparkSession, folder: str) -> DataFrame:
     return refund_to_sale_match(read_table(spark, folder, "transactions"))
+
+
+# ------------------------------------------------------ currency consistency
+
+def _usual(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """Per ``group``: the most frequent non-NULL ``value`` (ties to the smallest value).
+
+    Counted per (group, value) with partial aggregation first, so a group
+    holding a large share of the rows costs one partial count per task.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.groupBy(group).agg(F.max("_n").alias("_top"))
+    return (counts.join(top, group).where(F.col("_n") == F.col("_top"))
+            .groupBy(group).agg(F.min(value).alias(out)))
+
+
+def currency_consistency(transactions: DataFrame) -> DataFrame:
+    """Lines whose currency is not their store's usual one, or whose symbol is not the currency's usual one.
+
+    A store's usual currency is the one on most of its lines; a currency's
+    usual symbol the one most often written with it. Output: invoice_id,
+    line, store_id, currency, store_currency, currency_symbol, usual_symbol.
+    """
+    store_currency = _usual(transactions, "store_id", "currency", "store_currency")
+    usual_symbol = _usual(transactions, "currency", "currency_symbol", "usual_symbol")
+    lines = (transactions.select("invoice_id", "line", "store_id", "currency", "currency_symbol")
+             .join(store_currency, "store_id", "left").join(usual_symbol, "currency", "left"))
+    off_currency = ~F.col("currency").eqNullSafe(F.col("store_currency"))
+    off_symbol = F.col("currency_symbol").isNotNull() & ~F.col("currency_symbol").eqNullSafe(F.col("usual_symbol"))
+    return lines.where(off_currency | off_symbol).select(
+        "invoice_id", "line", "store_id", "currency", "store_currency", "currency_symbol", "usual_symbol")
+
+
+def currency_consistency_job(spark: SparkSession, folder: str) -> DataFrame:
+    return currency_consistency(read_table(spark, folder, "transactions"))

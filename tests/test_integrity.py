@@ -21,6 +21,7 @@ JOBS = {
     "discount_campaign_match": integrity.discount_campaign_match_job,
     "overlapping_discount_campaigns": integrity.overlapping_discount_campaigns_job,
     "refund_to_sale_match": integrity.refund_to_sale_match_job,
+    "currency_consistency": integrity.currency_consistency_job,
 }
 
 
@@ -73,3 +74,13 @@ def test_quarantine_writes_curated_valid_rows_and_tagged_rest(spark, small_dir):
     assert valid.count() + bad.count() == total == tagged.count()
     assert {"ingestion_timestamp", "batch_date", "source_system", "load_type"} <= set(valid.columns)
     assert bad.where(F.size("failed_rules") == 0).count() == 0
+
+
+def test_currency_consistency_flags_odd_lines(spark):
+    rows = [("A", 1, 1, "EUR", "€"), ("A", 2, 1, "EUR", "€"), ("B", 1, 1, "USD", "$"),
+            ("C", 1, 2, "USD", "$"), ("C", 2, 2, "USD", None), ("D", 1, 2, "USD", "US$")]
+    df = spark.createDataFrame(rows, "invoice_id string, line int, store_id bigint, currency string, "
+                                     "currency_symbol string")
+    got = sorted((r.invoice_id, r.line, r.store_currency, r.usual_symbol)
+                 for r in integrity.currency_consistency(df).collect())
+    assert got == [("B", 1, "EUR", "$"), ("D", 1, "USD", "$")]
