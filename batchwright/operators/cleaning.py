@@ -109,11 +109,14 @@ def collapse_spaces(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({c: text.collapse_whitespace(F.trim(F.col(c))) for c in columns})
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def cast_columns(df: DataFrame, types: Mapping[str, str], lenient: bool = False) -> DataFrame:
     """Cast columns to Spark simple type names (``"bigint"``, ``"date"``, ...).
 
-    ANSI mode makes a malformed value raise rather than become NULL.
+    Under ANSI mode a malformed value raises rather than silently becoming
+    NULL; ``lenient=True`` uses ``try_cast`` and turns such values into NULL.
     """
+    if lenient:
+        return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
     return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
 
 
@@ -128,9 +131,16 @@ def fill_blank_columns(df: DataFrame, columns: Iterable[str], default: str = "Un
 
 
 def cast_coordinates(df: DataFrame, columns: Iterable[str] = ("latitude", "longitude"),
-                     precision: int = 10, scale: int = 6) -> DataFrame:
-    """Fix coordinates to ``decimal(precision, scale)``, rounding half away from zero."""
-    return df.withColumns({c: F.col(c).cast(DecimalType(precision, scale)) for c in columns})
+                     precision: int = 10, scale: int = 6, lenient: bool = False) -> DataFrame:
+    """Fix coordinates to ``decimal(precision, scale)``, rounding half away from zero.
+
+    A value too large for the decimal raises under ANSI mode; ``lenient=True``
+    makes it NULL instead.
+    """
+    target = DecimalType(precision, scale)
+    if lenient:
+        return df.withColumns({c: F.col(c).try_cast(target) for c in columns})
+    return df.withColumns({c: F.col(c).cast(target) for c in columns})
 
 
 LINEAGE_COLUMNS: tuple[str, ...] = ("ingestion_timestamp", "batch_date", "source_system", "load_type")

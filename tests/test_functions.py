@@ -108,3 +108,13 @@ def test_contact_normalisation(spark):
     assert one(spark, text.normalized_email, "n/a") is None
     assert one(spark, lambda c: text.digits_only(c, 7), "+1 (555) 010") == "1555010"
     assert one(spark, lambda c: text.digits_only(c, 7), "12-34") is None
+
+
+def test_lenient_casts(spark):
+    df = spark.createDataFrame([("042", 12345.5), ("x", 1.0)], "customer_id string, latitude double")
+    ids = [r.customer_id for r in cleaning.cast_columns(df, {"customer_id": "bigint"}, lenient=True).collect()]
+    assert ids == [42, None]
+    lat = [r.latitude for r in cleaning.cast_coordinates(df, ["latitude"], lenient=True).collect()]
+    assert lat[0] is None and str(lat[1]) == "1.000000"
+    with pytest.raises(Exception):
+        cleaning.cast_coordinates(df, ["latitude"]).collect()
