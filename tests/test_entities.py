@@ -106,3 +106,19 @@ def test_clusters_match_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         assert_same(entities.customer_identity_clusters_job(spark, folder), duck(folder),
                     sql.statement("plans", "customer_identity_clusters"))
+
+
+def test_anomaly_scores_flag_made_up_outliers(spark):
+    # Made-up lines: one normal, one priced far above the product's usual price,
+    # one with a discount written as a percentage, one with a wrong line total.
+    rows = [("I1", 1, 10, "EUR", 20.0, 1, 0.0, 20.0, 20.0, "Sale", 1),
+            ("I2", 1, 10, "EUR", 20.0, 1, 0.0, 20.0, 20.0, "Sale", 1),
+            ("I3", 1, 10, "EUR", 400.0, 1, 0.0, 400.0, 400.0, "Sale", 1),
+            ("I4", 1, 10, "EUR", 20.0, 1, 20.0, -380.0, -380.0, "Sale", 1),
+            ("I5", 1, 10, "EUR", 20.0, 1, 0.0, 35.0, 35.0, "Sale", 1)]
+    t = spark.createDataFrame(rows, "invoice_id string, line int, product_id bigint, currency string, "
+                                    "unit_price double, quantity int, discount double, line_total double, "
+                                    "invoice_total double, transaction_type string, store_id bigint")
+    p = spark.createDataFrame([(10, 5.0)], "product_id bigint, production_cost double")
+    flagged = {r.invoice_id for r in entities.transaction_anomaly_scores(t, p).where("flagged").collect()}
+    assert flagged == {"I3", "I4", "I5"}
