@@ -33,18 +33,41 @@ def collapse_whitespace(c: ColumnOrName, replacement: str = " ") -> Column:
     return F.regexp_replace(_col(c), r"\s+", replacement)
 
 
+def needs_whitespace_cleanup(c: ColumnOrName) -> Column:
+    """True exactly when :func:`whitespace_form` would change the value.
+
+    That is: it holds U+00A0, an outer space, two spaces in a row, or a
+    whitespace character other than a space. Built from plain substring
+    tests, which are much cheaper than the regular expression they avoid.
+    """
+    col = _col(c)
+    cond = col.startswith(" ") | col.endswith(" ") | F.contains(col, F.lit("  "))
+    for ch in (NBSP, "\t", "\n", "\u000b", "\f", "\r"):
+        cond = cond | F.contains(col, F.lit(ch))
+    return cond
+
+
 def whitespace_form(c: ColumnOrName) -> Column:
     """U+00A0 becomes a space, outer spaces are trimmed, whitespace runs become one space.
 
     The trim removes U+0020 only, so an outer tab survives and then becomes a
-    single space: ``"\\tNA"`` gives ``" NA"``.
+    single space: ``"\\tNA"`` gives ``" NA"``. Values that need no cleanup
+    (most of them) skip the regular expression.
     """
-    return collapse_whitespace(F.trim(F.translate(_col(c), NBSP, " ")))
+    col = _col(c)
+    cleaned = collapse_whitespace(F.trim(F.translate(col, NBSP, " ")))
+    return F.when(needs_whitespace_cleanup(col), cleaned).otherwise(col)
 
 
 def is_placeholder(c: ColumnOrName, tokens: tuple[str, ...] = PLACEHOLDER_TOKENS) -> Column:
-    """True when the lower-cased value is one of the placeholder tokens."""
-    return F.lower(_col(c)).isin(list(tokens))
+    """True when the lower-cased value is one of the placeholder tokens.
+
+    Values longer than the longest token are rejected by length first, so
+    long text is never lower-cased just to be compared.
+    """
+    col = _col(c)
+    longest = max((len(t) for t in tokens), default=0)
+    return (F.length(col) <= F.lit(longest)) & F.lower(col).isin(list(tokens))
 
 
 def null_if_placeholder(c: ColumnOrName, tokens: tuple[str, ...] = PLACEHOLDER_TOKENS) -> Column:

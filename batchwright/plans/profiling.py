@@ -93,20 +93,24 @@ def placeholder_profile(df: DataFrame, table: str) -> DataFrame:
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, non_null bigint, padded bigint, nbsp bigint, "
                 "placeholders bigint")
-    # Each whitespace form is computed once in a projection, then only compared.
-    forms = df.select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)],
-                      *[text.whitespace_form(c).alias(f"f{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        col, form = F.col(f"v{i}"), F.col(f"f{i}")
-        aggs += [F.count(col).alias(f"n{i}"), F.count_if(form != col).alias(f"p{i}"),
-                 F.count_if(F.contains(col, F.lit(text.NBSP))).alias(f"s{i}"),
-                 F.count_if(text.is_placeholder(form)).alias(f"h{i}")]
-    agg = forms.agg(*aggs)
+    # Per-row flags are computed in one projection and summed: the whitespace
+    # form is only built for values that need cleanup, so clean text never
+    # reaches a regular expression.
+    flags = []
+    for i, c in enumerate(cols):
+        col = F.col(c)
+        padded = text.needs_whitespace_cleanup(col)
+        form = text.whitespace_form(col)
+        flags.append(F.struct(col.isNotNull().cast("int").alias("n"), padded.cast("int").alias("p"),
+                              F.contains(col, F.lit(text.NBSP)).cast("int").alias("s"),
+                              text.is_placeholder(form).cast("int").alias("h")).alias(f"x{i}"))
+    agg = df.select(*flags).agg(*[F.sum(f"x{i}.{k}").alias(f"{k}{i}") for i in range(len(cols)) for k in "npsh"])
     return _explode_structs(agg, [
         F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                 F.col(f"n{i}").cast("bigint").alias("non_null"), F.col(f"p{i}").cast("bigint").alias("padded"),
-                 F.col(f"s{i}").cast("bigint").alias("nbsp"), F.col(f"h{i}").cast("bigint").alias("placeholders"))
+                 F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("non_null"),
+                 F.coalesce(F.col(f"p{i}"), F.lit(0)).cast("bigint").alias("padded"),
+                 F.coalesce(F.col(f"s{i}"), F.lit(0)).cast("bigint").alias("nbsp"),
+                 F.coalesce(F.col(f"h{i}"), F.lit(0)).cast("bigint").alias("placeholders"))
         for i, c in enumerate(cols)])
 
 
