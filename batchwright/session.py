@@ -12,13 +12,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a batch job of this library expects; callers may override them.
+# Settings the jobs of this library are planned for; callers may override them.
+# Adaptive execution sizes shuffle partitions from measured map output
+# (coalescing small ones towards the advisory size, splitting skewed join
+# partitions), so the static shuffle-partition count only has to be an upper
+# bound: set it to roughly input bytes / 256 MB for the largest table.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Window, de-duplication and aggregation state of the streaming jobs lives
+    # in RocksDB on local disk (checkpointed to the shared folder), not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
