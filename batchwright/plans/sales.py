@@ -38,13 +38,18 @@ def counted_lines(transactions: DataFrame) -> DataFrame:
             .withColumn("kind", line_kind()))
 
 
+def _lines(transactions: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """The counted lines: given ones (already de-duplicated and typed) or computed now."""
+    return counted if counted is not None else counted_lines(transactions)
+
+
 def _is(kind: str):
     return F.col("kind") == F.lit(kind)
 
 
-def daily_store_sales(transactions: DataFrame) -> DataFrame:
+def daily_store_sales(transactions: DataFrame, *, counted: DataFrame | None = None) -> DataFrame:
     """Per store and UTC day: sale and refund lines, gross, refunds, net, invoices."""
-    lines = counted_lines(transactions).withColumn("day", utc_day("date"))
+    lines = _lines(transactions, counted).withColumn("day", utc_day("date"))
     agg = lines.groupBy("store_id", "day").agg(
         F.count_if(_is("sale")).alias("sale_lines"),
         F.count_if(_is("refund")).alias("refund_lines"),
@@ -70,14 +75,15 @@ def product_groups(products: DataFrame) -> DataFrame:
                                               F.min(norm("sub_category")).alias("sub_category"))
 
 
-def monthly_category_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_category_sales(transactions: DataFrame, products: DataFrame, *,
+                           counted: DataFrame | None = None) -> DataFrame:
     """Units and net amount per UTC month, currency, category and sub-category.
 
     Lines are first aggregated per (month, currency, product): the join to the
     product groups then sees one row per product and month instead of one per
     line, and the final aggregate merges products of a category.
     """
-    lines = counted_lines(transactions).withColumn("month", utc_month("date"))
+    lines = _lines(transactions, counted).withColumn("month", utc_month("date"))
     per_product = lines.groupBy("month", "currency", "product_id").agg(
         F.sum("quantity").cast("bigint").alias("units"), F.sum("line_total").alias("net"))
     joined = per_product.join(product_groups(products), "product_id", "left")
@@ -85,9 +91,9 @@ def monthly_category_sales(transactions: DataFrame, products: DataFrame) -> Data
         F.sum("units").cast("bigint").alias("units"), F.sum("net").alias("net"))
 
 
-def customer_purchase_summary(transactions: DataFrame) -> DataFrame:
+def customer_purchase_summary(transactions: DataFrame, *, counted: DataFrame | None = None) -> DataFrame:
     """Per customer: invoices, units bought and returned, first and last sale time."""
-    lines = counted_lines(transactions)
+    lines = _lines(transactions, counted)
     return lines.groupBy("customer_id").agg(
         F.countDistinct("invoice_id").alias("invoices"),
         F.coalesce(F.sum(F.when(_is("sale"), F.col("quantity"))), F.lit(0)).cast("bigint").alias("units_bought"),
@@ -98,12 +104,12 @@ def customer_purchase_summary(transactions: DataFrame) -> DataFrame:
     )
 
 
-def employee_sales_ranking(transactions: DataFrame) -> DataFrame:
+def employee_sales_ranking(transactions: DataFrame, *, counted: DataFrame | None = None) -> DataFrame:
     """Net sales per (store, employee) and the employee's rank within the store.
 
     The window runs over one row per employee, after aggregation.
     """
-    net = counted_lines(transactions).groupBy("store_id", "employee_id").agg(F.sum("line_total").alias("net"))
+    net = _lines(transactions, counted).groupBy("store_id", "employee_id").agg(F.sum("line_total").alias("net"))
     w = Window.partitionBy("store_id").orderBy(F.col("net").desc())
     return net.withColumn("rank", F.rank().over(w).cast("int"))
 
@@ -120,21 +126,22 @@ def top_products_by_store(transactions: DataFrame, k: int = 10) -> DataFrame:
     return units.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def refund_rate_by_product(transactions: DataFrame) -> DataFrame:
+def refund_rate_by_product(transactions: DataFrame, *, counted: DataFrame | None = None) -> DataFrame:
     """Sale and refund lines per product and their ratio (NULL without sales)."""
-    agg = counted_lines(transactions).groupBy("product_id").agg(
+    agg = _lines(transactions, counted).groupBy("product_id").agg(
         F.count_if(_is("sale")).alias("sale_lines"), F.count_if(_is("refund")).alias("refund_lines"))
     rate = F.when(F.col("sale_lines") > 0, F.col("refund_lines") / F.col("sale_lines"))
     return agg.withColumn("refund_rate", rate.cast("double"))
 
 
-def store_sales_rollup(transactions: DataFrame, stores: DataFrame) -> DataFrame:
+def store_sales_rollup(transactions: DataFrame, stores: DataFrame, *,
+                       counted: DataFrame | None = None) -> DataFrame:
     """Net sales and lines at store, city, country and currency level, with subtotals.
 
     Lines are aggregated per (currency, store) before the join to stores, and
     the rollup runs over that small result; the grand total is not reported.
     """
-    per_store = counted_lines(transactions).groupBy("currency", "store_id").agg(
+    per_store = _lines(transactions, counted).groupBy("currency", "store_id").agg(
         F.sum("line_total").alias("net"), F.count(F.lit(1)).alias("lines"))
     placed = per_store.join(stores.select("store_id", "country", "city"), "store_id", "inner")
     rolled = placed.rollup("currency", "country", "city", "store_id").agg(
@@ -145,7 +152,7 @@ def store_sales_rollup(transactions: DataFrame, stores: DataFrame) -> DataFrame:
             .select("currency", "country", "city", "store_id", level.alias("level"), "net", "lines"))
 
 
-def customer_purchase_gaps(transactions: DataFrame) -> DataFrame:
+def customer_purchase_gaps(transactions: DataFrame, *, counted: DataFrame | None = None) -> DataFrame:
     """For each (customer, invoice): the customer's previous invoice and the days between.
 
     Invoice time is the earliest counted line of the invoice for that
@@ -153,7 +160,7 @@ def customer_purchase_gaps(transactions: DataFrame) -> DataFrame:
     this one, found with :func:`operators.ordered.prefix_max` split by UTC day,
     so a customer with a very large share of invoices is spread over many tasks.
     """
-    invoices = counted_lines(transactions).groupBy("customer_id", "invoice_id").agg(F.min("date").alias("t"))
+    invoices = _lines(transactions, counted).groupBy("customer_id", "invoice_id").agg(F.min("date").alias("t"))
     ranked = prefix_max(invoices, ["customer_id"], [F.col("t"), F.col("invoice_id")],
                         bucket=utc_day("t"), value=F.struct(F.col("t"), F.col("invoice_id")),
                         out="prev", inclusive=False)
@@ -175,6 +182,36 @@ def basket_size_distribution(transactions: DataFrame) -> DataFrame:
     return dist.withColumn("share", F.col("invoices") / total)
 
 
+# ------------------------------------------------------------ shared input
+
+def write_sales_reports(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Write every counted-lines report of a table folder under ``out``; returns name -> path.
+
+    The de-duplicated counted lines are the one full-width shuffle these
+    reports share, so they are written once to ``out/counted_lines`` and every
+    report reads that table instead of de-duplicating the transactions again.
+    All paths must not exist yet.
+    """
+    transactions = read_table(spark, folder, "transactions")
+    counted_lines(transactions).write.parquet(f"{out}/counted_lines")
+    counted = spark.read.parquet(f"{out}/counted_lines")
+    products, stores = read_table(spark, folder, "products"), read_table(spark, folder, "stores")
+    reports = {
+        "daily_store_sales": daily_store_sales(transactions, counted=counted),
+        "monthly_category_sales": monthly_category_sales(transactions, products, counted=counted),
+        "customer_purchase_summary": customer_purchase_summary(transactions, counted=counted),
+        "employee_sales_ranking": employee_sales_ranking(transactions, counted=counted),
+        "refund_rate_by_product": refund_rate_by_product(transactions, counted=counted),
+        "store_sales_rollup": store_sales_rollup(transactions, stores, counted=counted),
+        "customer_purchase_gaps": customer_purchase_gaps(transactions, counted=counted),
+    }
+    paths = {}
+    for name, df in reports.items():
+        df.write.parquet(f"{out}/{name}")
+        paths[name] = f"{out}/{name}"
+    return paths
+
+
 # ----------------------------------------------------------------- folder jobs
 
 def daily_store_sales_job(spark: SparkSession, folder: str) -> DataFrame:

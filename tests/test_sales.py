@@ -40,3 +40,21 @@ def test_prefix_max_equals_plain_window(spark):
     w = Window.partitionBy("k").orderBy("t", "v").rowsBetween(Window.unboundedPreceding, -1)
     plain = df.withColumn("m", F.max(F.struct("t", "v")).over(w))
     assert sorted(split.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def r(df):
+    """Doubles rounded to 6 decimals, so sums in another order compare equal."""
+    return df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+
+def test_reports_from_written_counted_lines_match_direct_ones(spark, small_dir):
+    import uuid
+
+    from batchwright.session import checkpoint_root
+
+    out = f"{checkpoint_root(spark)}/test-sales-{uuid.uuid4().hex}"
+    paths = sales.write_sales_reports(spark, small_dir, out)
+    for name, path in paths.items():
+        direct = JOBS[name](spark, small_dir)
+        written = spark.read.parquet(path).select(*direct.columns)
+        assert r(direct).exceptAll(r(written)).count() == 0 and r(written).exceptAll(r(direct)).count() == 0
