@@ -5,6 +5,7 @@ Commands:
 * ``publish``  - landing CSV folder -> validate all tables -> curate -> dated Parquet.
 * ``validate`` - print the validation report of a landing CSV folder; exit 1 on blocking failures.
 * ``report``   - run one report over a folder of ``<table>.parquet`` files and write it as Parquet.
+* ``sales-reports`` - write all sales reports, de-duplicating the transactions only once.
 """
 
 from __future__ import annotations
@@ -66,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
     rep.add_argument("--out", required=True, help="output path; must not exist yet")
+
+    sal = sub.add_parser("sales-reports", help="write every sales report from one de-duplicated table")
+    sal.add_argument("--tables", required=True, help="folder holding <table>.parquet files")
+    sal.add_argument("--out", required=True, help="output folder; must not exist yet")
     return p
 
 
@@ -85,6 +90,10 @@ def main(argv: list[str] | None = None) -> int:
         for r in rows:
             print(f"{r['severity']:5} {r['table_name']}.{r['column_name']} {r['check_name']}: {r['violations']}")
         return 1 if quality.failures(rows) else 0
+    if args.command == "sales-reports":
+        for name, path in sales.write_sales_reports(spark, args.tables, args.out).items():
+            print(f"{name}: {path}")
+        return 0
     REPORTS[args.name](spark, args.tables).write.parquet(args.out)
     return 0
 
