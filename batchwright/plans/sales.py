@@ -114,13 +114,14 @@ def employee_sales_ranking(transactions: DataFrame, *, counted: DataFrame | None
     return net.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-def top_products_by_store(transactions: DataFrame, k: int = 10) -> DataFrame:
+def top_products_by_store(transactions: DataFrame, k: int = 10, *, counted: DataFrame | None = None) -> DataFrame:
     """Products of each store with rank <= ``k`` by units sold (sale lines), ties kept.
 
     The rank filter lets Spark insert a per-task group limit before the
     window's shuffle.
     """
-    sales = transactions.distinct().where(line_kind() == F.lit("sale"))
+    sales = (counted.where(_is("sale")) if counted is not None
+             else transactions.distinct().where(line_kind() == F.lit("sale")))
     units = sales.groupBy("store_id", "product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
     w = Window.partitionBy("store_id").orderBy(F.col("units").desc())
     return units.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
@@ -201,6 +202,7 @@ def write_sales_reports(spark: SparkSession, folder: str, out: str) -> dict[str,
         "monthly_category_sales": monthly_category_sales(transactions, products, counted=counted),
         "customer_purchase_summary": customer_purchase_summary(transactions, counted=counted),
         "employee_sales_ranking": employee_sales_ranking(transactions, counted=counted),
+        "top_products_by_store": top_products_by_store(transactions, counted=counted),
         "refund_rate_by_product": refund_rate_by_product(transactions, counted=counted),
         "store_sales_rollup": store_sales_rollup(transactions, stores, counted=counted),
         "customer_purchase_gaps": customer_purchase_gaps(transactions, counted=counted),
