@@ -11,18 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwright.llm import language, mixing, packing, quality, toxicity
+from batchwright.llm import (
+    language, line_templates, mixing, near_duplicates, order_minhash, packing, quality, sentence_spans, toxicity, vector_search,
+)
 from batchwright.llm.linear_text import id_remainder
 from batchwright.sources.tables import read_table
 
 
-def _tokenizer_file() -> str:
+def tokenizer_file() -> str:
+    """The vocabulary that documents are packed with, in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document went when packed into windows of 4096 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_table(spark, folder, "documents"), _tokenizer_file())
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -56,3 +59,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     return language.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five other embeddings of largest inner product for every fiftieth embedding."""
+    return vector_search.top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without passages that an earlier document or place has, and the passages taken out."""
+    return sentence_spans.remove_repeated_spans(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced version of it, with their likeness."""
+    found = order_minhash.edit_fingerprints(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")

@@ -160,6 +160,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000, rounds: i
     return ToxicityModel(final, share, trees, scale)
 
 
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(doc, score): every row of ``docs`` as a struct, whatever its columns are, and its toxicity."""
+    lexicon = model.lexicon
+
+    @F.pandas_udf("array<double>")
+    def measure(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in parts:
+            yield pd.Series([dense_features(t, lexicon) for t in texts], dtype=object)
+
+    measured = docs.select(F.struct("*").alias("doc"), measure("text").alias("features"))
+    if model.trees is None:
+        return measured.select("doc", F.when(F.col("features")[1] > 0, 0.9).otherwise(F.lit(model.share)).alias("score"))
+    judged = model.trees.transform(measured.withColumn("features", array_to_vector("features")))
+    return (model.scale.transform(judged.select("doc", vector_to_array("probability")[1].alias("raw")))
+            .select("doc", F.col("prediction").alias("score")))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score): the probability that the whole text of each row of ``docs`` is toxic.
 
@@ -167,15 +184,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     each; other columns are ignored. Without trees, a text with a listed insult scores 0.9
     and any other the learned share of toxic documents.
     """
-    lexicon = model.lexicon
+    return _scored(docs.select("doc_id", "text"), model).select("doc.doc_id", "score")
 
-    def measure(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            yield pd.DataFrame({"doc_id": part["doc_id"], "features": [dense_features(t, lexicon) for t in part["text"]]})
 
-    measured = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(measure, "doc_id long, features array<double>")
-    if model.trees is None:
-        return measured.select("doc_id", F.when(F.col("features")[1] > 0, 0.9).otherwise(F.lit(model.share)).alias("score"))
-    judged = model.trees.transform(measured.withColumn("features", array_to_vector("features")))
-    return (model.scale.transform(judged.select("doc_id", vector_to_array("probability")[1].alias("raw")))
-            .select("doc_id", F.col("prediction").alias("score")))
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that :func:`score_toxicity` scores at ``least`` or more; columns as they are."""
+    return _scored(docs, model).where(F.col("score") < least).select("doc.*")
