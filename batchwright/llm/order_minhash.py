@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchwright.llm.storage import stored
+
 PLACE_BITS = 24  # of a number, for the place in the text; the others hold a hash
 SLOT_BITS = 6
 BUCKET = 4096
@@ -74,25 +76,28 @@ def likeness(a: Column, b: Column) -> Column:
         F.size(F.array_intersect(x, y)) / F.greatest(F.size(x), F.size(y)))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next_`` columns of the document of the next higher ``doc_id``; after the last comes the first.
+def with_next(texts: DataFrame) -> DataFrame:
+    """``texts`` (doc_id, text) with ``mark``, its fingerprint, and both of the next higher ``doc_id``; after the last comes the first.
 
-    Ids are put in order within ranges of 4096; only the first row of each range is looked up by the range before.
+    Ids are put in order within ranges of 4096. Only the first document of each range is
+    looked up by the range before it.
     """
-    ranged = docs.withColumn("range", F.floor(F.col("doc_id") / BUCKET))
-    by = Window.partitionBy("range").orderBy("doc_id", *columns)
-    inside = ranged.select("*", *[F.lead(c).over(by).alias(f"next_{c}") for c in columns], F.lead(F.lit(True)).over(by).alias("inside"))
-    firsts = ranged.groupBy("range").agg(F.min(F.struct("doc_id", *columns)).alias("first"))
+    ranged = texts.withColumn("range", F.floor(F.col("doc_id") / BUCKET))
+    starts = stored(ranged.groupBy("range").agg(F.min(F.struct("doc_id", F.xxhash64("text").alias("key"))).alias("first")), "id-ranges")
     # One row for 4096 ids, so this order without a partition stays small.
-    order = firsts.select("range").select("range", F.lead("range").over(Window.orderBy("range")).alias("after"),
-                                          F.min("range").over(Window.orderBy("range")).alias("lowest"),
-                                          F.lead(F.lit(True)).over(Window.orderBy("range")).alias("more"))
-    order = order.select("range", F.when(F.col("more"), F.col("after")).otherwise(F.first("range").over(Window.orderBy("range"))).alias("after"))
-    found = order.join(firsts.withColumnRenamed("range", "_range"), F.col("after").eqNullSafe(F.col("_range"))).select(
-        F.col("range").alias("_range"), "first")
-    joined = inside.join(found, F.col("range").eqNullSafe(F.col("_range")))
-    return joined.select(*docs.columns, *[
-        F.when(F.col("inside"), F.col(f"next_{c}")).otherwise(F.col(f"first.{c}")).alias(f"next_{c}") for c in columns])
+    everything = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    order = starts.select(F.col("range").alias("_range"), F.coalesce(
+        F.lead("first").over(Window.orderBy("range")), F.first("first").over(everything)).alias("first"))
+    heads = texts.join(starts.select("first"), F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.xxhash64("text") == F.col("first.key")))
+    heads = heads.dropDuplicates(["first"]).select(F.col("first").alias("_first"), F.col("text").alias("head"))
+    heads = stored(order.join(heads, (F.col("first.key") == F.col("_first.key")) & F.col("first.doc_id").eqNullSafe(F.col("_first.doc_id")))
+                   .select("_range", "head", fingerprint(F.col("head")).alias("head_mark")), "range-heads")
+
+    by = Window.partitionBy("range").orderBy("doc_id", F.xxhash64("text"))
+    inside = ranged.withColumn("mark", fingerprint(F.col("text"))).select(
+        "*", F.lead("text").over(by).alias("next_text"), F.lead("mark").over(by).alias("next_mark"))
+    return inside.join(heads, F.col("range").eqNullSafe(F.col("_range"))).select(
+        "doc_id", "text", "mark", F.coalesce("next_text", "head").alias("next_text"), F.coalesce("next_mark", "head_mark").alias("next_mark"))
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     columns are ignored, a single document follows itself, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    marked = with_next(texts.withColumn("mark", fingerprint(F.col("text"))), ["text", "mark"])
+    marked = with_next(texts)
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = marked.select("doc_id", n.alias("n_chars"), "mark", "next_mark", F.concat(
