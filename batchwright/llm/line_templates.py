@@ -20,8 +20,8 @@ VARIABLE = "<*>"
 
 
 def _masked(line: Column) -> Column:
-    """A line with single spaces and its tokens that have a digit made variable."""
-    plain = F.trim(F.regexp_replace(line, r"\s+", " "))
+    """A line without spaces around it, and with its tokens that have a digit made variable."""
+    plain = F.trim(line)
     return F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(plain)
 
 
@@ -33,14 +33,16 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     return rows.withColumns({"node": F.xxhash64(tokens, F.substring_index("line", " ", depth)), "form": F.xxhash64("line")})
 
 
-def recurring_forms(docs: DataFrame, least: int, depth: int = 3, similarity: float = 0.7) -> DataFrame:
-    """(form, template): every form of line whose template is in ``least`` documents or more."""
-    lines = _lines(docs, depth)
-    forms = stored(lines.groupBy("node", "form", "doc_id").agg(F.lit(1).alias("one")).groupBy("node", "form")
+def recurring_forms(docs: DataFrame, places: DataFrame, least: int, depth: int = 3, similarity: float = 0.7) -> DataFrame:
+    """(form, template): every form of line of ``docs`` whose template is in ``least`` documents or more.
+
+    ``places`` are the stored hashes of the documents' lines, by the same ``depth``.
+    """
+    forms = stored(places.groupBy("node", "form", "doc_id").agg(F.lit(1).alias("one")).groupBy("node", "form")
                    .agg(F.count("*").alias("docs")), "line-forms")
     # Few nodes are in so many documents, and only their lines need to be looked at token by token.
     nodes = stored(forms.groupBy("node").agg(F.sum("docs").alias("all")).where(F.col("all") >= least), "line-nodes")
-    texts = lines.join(nodes, "node", "left_semi").groupBy("node", "form").agg(F.first("line").alias("line"))
+    texts = _lines(docs, depth).select("line", "node", "form").join(nodes, "node", "left_semi").groupBy("node", "form").agg(F.first("line").alias("line"))
     known = stored(texts.join(forms, ["node", "form"]), "line-texts")
     tokens = known.select("node", "docs", F.posexplode(F.split("line", " ")).alias("at", "token"))
     counts = tokens.groupBy("node", "at", "token").agg(F.sum("docs").alias("docs"))
@@ -69,8 +71,9 @@ def drop_recurring_lines(docs: DataFrame, least: int = 10, most: float = 0.5) ->
     that recur at the same places. An empty table stays empty.
     """
     known = docs.select("doc_id", "text").where("doc_id is not null")
-    forms = stored(recurring_forms(known, least).select("form").distinct(), "recurring-forms")
-    found = _lines(known, 3).join(forms.withColumn("recurs", F.lit(True)), "form", "left_semi")
+    lines = stored(_lines(known, 3).drop("line"), "line-hashes")
+    forms = stored(recurring_forms(known, lines, least).select("form").distinct(), "recurring-forms")
+    found = lines.join(forms.withColumn("recurs", F.lit(True)), "form", "left_semi")
     places = stored(found.groupBy("doc_id").agg(F.collect_set("place").alias("places"), F.sum("chars").alias("chars")), "recurring-lines")
     rows = docs.select(F.struct("*").alias("doc"))
     joined = rows.join(places, rows["doc.doc_id"] == places["doc_id"], "left")
