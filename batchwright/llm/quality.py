@@ -35,7 +35,7 @@ class SubwordClassifier:
     def fit(self, texts: list[str], labels: list[int], epochs: int = 6, rate: float = 0.3) -> SubwordClassifier:
         """One pass per epoch in random order; a step is scaled by the document's length, so short and long ones weigh alike."""
         docs = [np.unique(features(t, SIZES, BITS, words=True), return_counts=True) for t in texts]
-        docs = [(b, (c / max(1, c.sum())).astype(np.float32)) for b, c in docs]
+        docs = [(b.astype(np.int32), (c / max(1, c.sum())).astype(np.float32)) for b, c in docs]
         known = np.bincount(labels, minlength=len(self.bias)) + 1.0
         self.bias = np.log(known / known.sum()).astype(np.float32)
         order = np.random.default_rng(1)

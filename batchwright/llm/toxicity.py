@@ -134,7 +134,7 @@ class ToxicityModel:
     scale: IsotonicRegressionModel | None = None
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 6000, rounds: int = 12) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, rounds: int = 12) -> ToxicityModel:
     """Learn from the texts of at most ``most`` rows of ``labels`` (``doc_id``, ``label`` 0 or 1), chosen by hash.
 
     A third of them, which neither the lexicon nor the trees see, sets the scale. Null
