@@ -22,22 +22,18 @@ from pyspark.sql.types import DecimalType, StringType
 from batchwright.contracts import Batch
 from batchwright.functions import text
 
-_WS_OR_HYPHEN = re.compile(r"[\s\-]+")
-_NOT_NAME_CHAR = re.compile(r"[^a-z0-9_]")
-_REPEATED_UNDERSCORE = re.compile(r"_+")
+WORD_BREAKS = re.compile(r"[\s_-]+")
 
 
 def snake_case(name: str) -> str:
-    """Lower snake case: strip, lower-case, whitespace/hyphen runs to ``_``, drop the rest.
+    """The words of a header in lower case, joined by ``_``.
 
-    ``" Date Of-Birth "`` gives ``"date_of_birth"``; ``"Price ($)"`` gives
+    Words end at white space, hyphens and underscores and keep their ASCII letters and
+    digits only. ``" Date Of-Birth "`` gives ``"date_of_birth"``; ``"Price ($)"`` gives
     ``"price"``; CamelCase is not split (``"UnitPrice"`` gives ``"unitprice"``).
     """
-    out = name.strip().lower()
-    out = _WS_OR_HYPHEN.sub("_", out)
-    out = _NOT_NAME_CHAR.sub("", out)
-    out = _REPEATED_UNDERSCORE.sub("_", out)
-    return out.strip("_")
+    words = ("".join(c for c in word if c.isascii() and c.isalnum()) for word in WORD_BREAKS.split(name.lower()))
+    return "_".join(word for word in words if word)
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
