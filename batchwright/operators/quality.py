@@ -62,10 +62,9 @@ def names_status(names: Sequence[str], contract: TableContract) -> list[tuple[st
 
 
 def _type_after_cut(df: DataFrame, column: str, as_date: bool) -> str:
-    field = df.schema[column]
-    if not as_date:
-        return field.dataType.simpleString()
-    return df.select(F.to_date(F.col(column)).alias(column)).schema[column].dataType.simpleString()
+    """The column's type; a timestamp that is checked as a day counts as a date."""
+    actual = df.schema[column].dataType.simpleString()
+    return "date" if as_date and actual.startswith("timestamp") else actual
 
 
 def column_types(df: DataFrame, contract: TableContract) -> list[tuple[str, str, str | None, bool]]:
@@ -301,13 +300,10 @@ def validation_report(spark: SparkSession, tables: Mapping[str, DataFrame],
         extra = [c for c, s in status if s == "extra"]
         static_rows.append((name, "columns", "*", len(missing) + len(extra), ERROR,
                             f"missing={missing} extra={extra}"))
-        if missing or extra:
-            continue
-        types = column_types(df, contract)
-        wrong = [(c, e, a) for c, e, a, ok in types if not ok]
+        wrong = [(c, e, a) for c, e, a, ok in column_types(df, contract) if not ok and c not in missing]
         static_rows.append((name, "types", "*", len(wrong), ERROR,
                             "; ".join(f"{c}: expected {e}, got {a}" for c, e, a in wrong) or "all match"))
-        if wrong:
+        if missing or extra or wrong:
             continue
         parts.append(row_rules_report(df, contract, name))
         dup = duplicate_key_count(df, contract.key).select(
@@ -324,13 +320,22 @@ def failures(report_rows: Iterable[Row]) -> list[Row]:
     return [r for r in report_rows if r["severity"] == ERROR and r["violations"] > 0]
 
 
+class ValidationError(ValueError):
+    """A blocking rule failed; ``report`` holds the whole validation report."""
+
+    def __init__(self, message: str, report: list[Row]):
+        super().__init__(message)
+        self.report = report
+
+
 def enforce(report_rows: Iterable[Row]) -> None:
-    """Raise ``ValueError`` listing every failed error-severity rule of a collected report."""
+    """Raise :class:`ValidationError` listing every failed error-severity rule of a collected report."""
+    report_rows = list(report_rows)
     failed = failures(report_rows)
     if failed:
         lines = [f"{r['table_name']}.{r['column_name']} {r['check_name']}: "
                  f"{r['violations']} ({r['detail']})" for r in failed]
-        raise ValueError("blocking data-quality failures:\n" + "\n".join(lines))
+        raise ValidationError("blocking data-quality failures:\n" + "\n".join(lines), report_rows)
 
 
 __all__ = [
