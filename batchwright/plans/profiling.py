@@ -39,19 +39,21 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, column_name, rows, nulls, distinct_values, min_value, max_value)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        col = F.col(c)
-        aggs += [F.count_if(col.isNull()).alias(f"n{i}"), F.count_distinct(col).alias(f"d{i}"),
-                 F.min(col).cast("string").alias(f"lo{i}"), F.max(col).cast("string").alias(f"hi{i}")]
-    agg = df.agg(*aggs)
-    return _explode_structs(agg, [
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                 F.col("_rows").alias("rows"), F.col(f"n{i}").cast("bigint").alias("nulls"),
-                 F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                 F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
-        for i, c in enumerate(df.columns)])
+    """(table_name, column_name, rows, nulls, distinct_values, min_value, max_value).
+
+    Each column is counted by value first. That scan reads one column and sends one row per
+    value and task, where distinct counts of all columns at once would copy every row per column.
+    """
+    def profile(name: str) -> DataFrame:
+        values = df.select(F.col(name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.min("value").cast("string").alias("min_value"), F.max("value").cast("string").alias("max_value"),
+        ).select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "*")
+
+    return _union([profile(c) for c in df.columns])
 
 
 def column_profile_job(spark: SparkSession, folder: str) -> DataFrame:
