@@ -3,7 +3,7 @@
 ``hot_key_report`` is exact. The ``approx_*`` reports trade a stated error for
 fixed-size per-task state: HyperLogLog++ for distinct counts, Greenwald-Khanna
 style quantile summaries (``percentile_approx``) for quantiles, and
-Misra-Gries summaries for heavy hitters. ``sampled_violation_estimate`` reads
+a frequent-items sketch for heavy hitters. ``sampled_violation_estimate`` reads
 a Bernoulli sample of the rows.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwright.operators.sketches import heavy_hitters
 from batchwright.plans.integrity import QUARANTINE_RULES
 from batchwright.plans.sales import line_kind
 from batchwright.sources.tables import read_table
@@ -46,19 +45,19 @@ def hot_key_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return hot_key_report(read_table(spark, folder, "transactions"))
 
 
-def approx_hot_keys(transactions: DataFrame, column: str = "customer_id", k: int = 2000,
+def approx_hot_keys(transactions: DataFrame, column: str = "customer_id", k: int = 20000,
                     report_share: float = 0.0075) -> DataFrame:
-    """Heavy values of ``column`` from Misra-Gries summaries with ``k`` counters per task.
+    """Heavy values of ``column`` from one frequent-items sketch over all rows.
 
-    Estimates are at most ``N / (k + 1)`` below the truth (0.0005 N for the
-    default ``k``); reporting estimates of at least ``report_share`` of N
-    therefore returns every value with 1% of the rows and none with less than
-    0.5%.
+    A sketch that tracks 20,000 values (``k``) errs by less than 0.0005 of all rows, so a
+    threshold of ``report_share`` returns every value with 1% of the rows and none with
+    less than 0.5%. At most 1 / ``report_share`` values can reach it.
     """
-    hh = heavy_hitters(transactions, column, k)
-    return (hh.where(F.col("count_estimate") >= F.lit(report_share) * F.col("total_rows"))
-            .select(F.col("value").cast("bigint").alias(column),
-                    F.col("count_estimate").cast("double").alias("rows_estimate")))
+    most = int(1 / report_share) + 2
+    found = transactions.agg(F.count(F.lit(1)).alias("total"), F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(k)).alias("top"))
+    items = found.select("total", F.explode("top").alias("top"))
+    return (items.where(F.col("top.item").isNotNull() & (F.col("top.count") >= F.lit(report_share) * F.col("total")))
+            .select(F.col("top.item").cast("bigint").alias(column), F.col("top.count").cast("double").alias("rows_estimate")))
 
 
 def approx_hot_keys_job(spark: SparkSession, folder: str) -> DataFrame:
