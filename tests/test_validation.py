@@ -126,3 +126,16 @@ def test_nan_fails_an_upper_bound_even_when_statistics_omit_it(spark, tmp_path):
     rule = Rule("range", "v", "range", lower=0, upper=5)
     assert df.where(rule.failed()).count() == 1
     assert df.where(Rule("range", "v", "range", lower=1.5).failed()).count() == 1
+
+
+def test_report_keeps_the_type_check_beside_an_extra_column(spark, small_dir):
+    stores = spark.read.parquet(f"{small_dir}/stores.parquet")
+    extra = quality.validation_report(spark, {"stores": stores.selectExpr("*", "1 AS more")}, CONTRACTS).collect()
+    assert [(r.check_name, r.violations) for r in extra] == [("columns", 1), ("types", 0)]
+    sold = spark.read.parquet(f"{small_dir}/transactions.parquet")
+    text_day = quality.validation_report(
+        spark, {"transactions": sold.selectExpr("* EXCEPT (date)", "string(date) AS date")}, CONTRACTS).collect()
+    assert [(r.check_name, r.violations) for r in text_day] == [("columns", 0), ("types", 1)]
+    with pytest.raises(quality.ValidationError) as blocked:
+        quality.enforce(text_day)
+    assert blocked.value.report == text_day
