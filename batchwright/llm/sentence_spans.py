@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwright.llm.near_duplicates import shingles
 from batchwright.llm.storage import stored
 
 END = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -32,13 +32,17 @@ def sentences(text: str) -> list[tuple[int, int]]:
 def spans(text: str, least_sentences: int, least_words: int) -> Iterator[tuple[int, int, int]]:
     """(hash, first, last) of the span from each sentence on that has both enough sentences and enough words."""
     parts = [text[a:b].lower().split() for a, b in sentences(text)]
-    ends = np.cumsum([0, *map(len, parts)])
+    words = [w for part in parts for w in part]
+    ends = [0, *accumulate(map(len, parts))]
+    last = 0
     for first in range(len(parts)):
-        last = max(first + least_sentences, int(np.searchsorted(ends, ends[first] + least_words)))
+        last = max(last, first + least_sentences)
+        while last <= len(parts) and ends[last] < ends[first] + least_words:
+            last += 1
         if last > len(parts):
             break
-        words = " ".join(w for part in parts[first:last] for w in part)
-        yield int(shingles(words, len(words) + 1).view(np.int64)[0]), first, last - 1
+        found = blake2b(" ".join(words[ends[first]:ends[last]]).encode("utf-8", "surrogatepass"), digest_size=8)
+        yield int.from_bytes(found.digest(), "little", signed=True), first, last - 1
 
 
 def remove_repeated_spans(docs: DataFrame, least_sentences: int = 2, least_words: int = 12) -> DataFrame:
