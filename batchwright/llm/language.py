@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwright.llm.linear_text import features, text_sample
+from batchwright.llm.storage import stored
 
 SIZES = (1, 2, 3)
 BITS = 15
@@ -50,7 +51,8 @@ class CodeClassifier:
     def decode(self, text: str) -> tuple[str, float, bool]:
         """(language, score from 0 to 1, ambiguous)"""
         found = features(text.lower(), SIZES, BITS, words=False)
-        margins = self.weights[found].mean(axis=0, dtype=np.float64) + self.bias
+        share = np.bincount(found, minlength=len(self.weights)).astype(np.float32) / max(1, len(found))
+        margins = share @ self.weights + self.bias
         costs = np.logaddexp(0, -self.code * margins).sum(axis=1)
         order = np.argsort(costs, kind="stable")
         score = 1 / np.exp(costs[order[0]] - costs).sum()
@@ -63,7 +65,7 @@ def fit_languages(docs: DataFrame, most: int = 600, epochs: int = 4, rate: float
     chosen = (docs.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
               .select("doc_id", F.col("lang").alias("label")).withColumn("place", F.row_number().over(by))
               .where(F.col("place") <= most).drop("place"))
-    sample = text_sample(docs, chosen)
+    sample = text_sample(docs, stored(chosen, "language-sample"))  # small files, so the texts need not be shuffled
     if not len(sample):
         return None
     languages = sorted(sample["label"].unique())
