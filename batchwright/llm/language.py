@@ -51,8 +51,10 @@ class CodeClassifier:
     def decode(self, text: str) -> tuple[str, float, bool]:
         """(language, score from 0 to 1, ambiguous)"""
         found = features(text.lower(), SIZES, BITS, words=False)
-        share = np.bincount(found, minlength=len(self.weights)).astype(np.float32) / max(1, len(found))
-        margins = share @ self.weights + self.bias
+        counts = np.bincount(found)
+        buckets = np.flatnonzero(counts)
+        share = (counts[buckets] / max(1, len(found))).astype(np.float32)
+        margins = share @ self.weights[buckets] + self.bias
         costs = np.logaddexp(0, -self.code * margins).sum(axis=1)
         order = np.argsort(costs, kind="stable")
         score = 1 / np.exp(costs[order[0]] - costs).sum()

@@ -57,12 +57,14 @@ def remove_repeated_spans(docs: DataFrame, least_sentences: int = 2, least_words
     def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             rows = [(doc, *span) for doc, text in zip(part["doc_id"], part["text"]) for span in spans(text, least_sentences, least_words)]
-            yield pd.DataFrame(rows, columns=["doc_id", "span", "first", "last"]).astype("int64")
+            found = pd.DataFrame(rows, columns=["doc_id", "span", "first", "last"]).astype("int64")
+            found["again"] = found.duplicated(["doc_id", "span"])
+            yield found
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    found = stored(texts.mapInPandas(find, "doc_id long, span long, first long, last long"), "sentence-spans")
-    repeated = found.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("kept")).where("n > 1")
-    later = found.join(repeated, "span").where(F.struct("doc_id", "first") != F.col("kept"))
+    found = stored(texts.mapInPandas(find, "doc_id long, span long, first long, last long, again boolean"), "sentence-spans")
+    repeated = found.groupBy("span").agg(F.count("*").alias("n"), F.min("doc_id").alias("kept")).where("n > 1")
+    later = found.join(repeated, "span").where("again or doc_id != kept")
     covered = stored(later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("covered")), "covered-sentences")
 
     @F.pandas_udf("struct<text:string,removed:array<string>>")
