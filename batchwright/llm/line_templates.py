@@ -22,13 +22,13 @@ VARIABLE = "<*>"
 def _masked(line: Column) -> Column:
     """A line without spaces around it, and with its tokens that have a digit made variable."""
     plain = F.trim(line)
-    return F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(plain)
+    return F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)).otherwise(plain)
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
     """(doc_id, place, line, node, form) of all lines with text; ``node`` is the hash of a line's path, ``form`` of its tokens."""
-    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    rows = rows.select("doc_id", "place", F.length("raw").alias("chars"), _masked(F.col("raw")).alias("line")).where("line != ''")
+    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "raw")).where(F.trim("raw") != "")
+    rows = rows.select("doc_id", "place", F.length("raw").alias("chars"), _masked(F.col("raw")).alias("line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     return rows.withColumns({"node": F.xxhash64(tokens, F.substring_index("line", " ", depth)), "form": F.xxhash64("line")})
 

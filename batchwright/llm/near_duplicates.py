@@ -240,11 +240,16 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
         & _may_link("doc_x", "doc_y", percent) & _still_may_link("bits_x", "bits_y", percent))
     apart = apart.select(F.least("doc_x.id", "doc_y.id").alias("a"), F.greatest("doc_x.id", "doc_y.id").alias("b"))
     more = _confirmed(apart, docs, size, percent)
-    if not more.isEmpty():
-        known = _components(links.unionByName(more))
-
     classes = sets.select("doc_id", *keys).join(known, "doc_id", "left").select(
-        *keys, F.coalesce("component", "doc_id").alias("component"))
+        "doc_id", *keys, F.coalesce("component", "doc_id").alias("component"))
+    if not more.isEmpty():
+        # Only the components that these links join are labelled anew.
+        of = classes.select("doc_id", "component")
+        joins = (more.join(of.toDF("a", "component_a"), "a").join(of.toDF("b", "component_b"), "b")
+                 .select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+        merged = _components(joins).toDF("component", "smallest")
+        classes = classes.join(merged, "component", "left").withColumn("component", F.coalesce("smallest", "component"))
+    classes = classes.select(*keys, "component")
     return all_sets.join(classes, keys, "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),

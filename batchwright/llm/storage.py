@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from batchwright.session import scratch_path
+from batchwright.session import written
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -13,6 +13,4 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Steps that are read more than once are computed once this way, and a lost
     executor costs a re-read of the files instead of a recomputation.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, purpose)
