@@ -22,6 +22,7 @@ from batchwright.plans.curation import SNAPSHOT_BATCH
 from batchwright.plans.sales import line_kind
 from batchwright.retail.contracts import CONTRACTS, TABLES
 from batchwright.retail.recipes import RECIPES
+from batchwright.session import written
 from batchwright.sources.tables import read_table, read_tables
 
 
@@ -178,18 +179,14 @@ def quarantine(df: DataFrame, valid_path: str, quarantine_path: str,
     values so they can be inspected and replayed. Both paths must not exist
     yet: the split never replaces earlier output.
 
-    The tagged rows are persisted for the two writes so the source is read
-    once; if an executor is lost, the lost blocks are recomputed from the
-    source. Returns the two written outputs read back.
+    Each output is one filtered pass over the source, so nothing is cached.
+    Returns the two written outputs read back.
     """
-    tagged = tag_failed_rules(df, rules).persist()
-    try:
-        ok = F.size("failed_rules") == 0
-        valid = tagged.where(ok).drop("failed_rules")
-        (valid if curate is None else curate(valid)).write.parquet(valid_path)
-        tagged.where(~ok).write.parquet(quarantine_path)
-    finally:
-        tagged.unpersist()
+    tagged = tag_failed_rules(df, rules)
+    ok = F.size("failed_rules") == 0
+    valid = tagged.where(ok).drop("failed_rules")
+    (valid if curate is None else curate(valid)).write.parquet(valid_path)
+    tagged.where(~ok).write.parquet(quarantine_path)
     spark = df.sparkSession
     return spark.read.parquet(valid_path), spark.read.parquet(quarantine_path)
 
@@ -322,12 +319,14 @@ def refund_to_sale_match(transactions: DataFrame) -> DataFrame:
     Sales and refunds are one ordered stream per (customer, product); the
     match is a running maximum of (date, invoice_id, line) over sale rows,
     computed with :func:`operators.ordered.prefix_max`, which splits each
-    group by UTC day so a hot customer does not land in one task.
+    group by UTC day so a hot customer does not land in one task. The distinct
+    rows' few columns are stored first, since that function reads them twice.
     """
     lines = transactions.distinct().withColumn("_kind", line_kind()).where(F.col("_kind").isin("sale", "refund"))
     is_sale = F.col("_kind") == F.lit("sale")
     stream = lines.select("customer_id", "product_id", "date", "invoice_id", "line",
                           F.when(is_sale, 0).otherwise(1).alias("_is_refund"))
+    stream = written(stream, "sales-and-refunds")
     sale_key = F.when(F.col("_is_refund") == 0, F.struct(F.col("date"), F.col("invoice_id"), F.col("line")))
     matched = prefix_max(stream, ["customer_id", "product_id"],
                          [F.col("date"), F.col("_is_refund"), F.col("invoice_id"), F.col("line")],
@@ -361,9 +360,13 @@ def currency_consistency(transactions: DataFrame) -> DataFrame:
     A store's usual currency is the one on most of its lines; a currency's
     usual symbol the one most often written with it. Output: invoice_id,
     line, store_id, currency, store_currency, currency_symbol, usual_symbol.
+
+    Both maps are stored first: Spark then knows their size before it plans the
+    joins, and sends them to the lines' tasks instead of shuffling all lines by
+    a handful of currencies.
     """
-    store_currency = _usual(transactions, "store_id", "currency", "store_currency")
-    usual_symbol = _usual(transactions, "currency", "currency_symbol", "usual_symbol")
+    store_currency = written(_usual(transactions, "store_id", "currency", "store_currency"), "store-currencies")
+    usual_symbol = written(_usual(transactions, "currency", "currency_symbol", "usual_symbol"), "currency-symbols")
     lines = (transactions.select("invoice_id", "line", "store_id", "currency", "currency_symbol")
              .join(store_currency, "store_id", "left").join(usual_symbol, "currency", "left"))
     off_currency = ~F.col("currency").eqNullSafe(F.col("store_currency"))

@@ -22,19 +22,18 @@ HOT_KEY_COLUMNS: tuple[str, ...] = ("customer_id", "product_id", "store_id", "em
 def hot_key_report(transactions: DataFrame, columns=HOT_KEY_COLUMNS, min_share: float = 0.01) -> DataFrame:
     """(column_name, value, rows, share) for values holding at least ``min_share`` of all rows.
 
-    All columns are counted in one pass: each row is unpivoted into
+    All columns are counted together: each row is unpivoted into
     (column, value) pairs and counted with map-side partial aggregation, so a
-    hot value costs one partial count per task. The table's row count comes
-    from the same pass (a pair with a NULL column name per row).
+    hot value costs one partial count per task. The table's row count is a
+    plain count, which reads no column.
     """
     pairs = transactions.select(F.explode(F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in columns],
-        F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("bigint").alias("value")),
-    )).alias("p")).select("p.*")
+    )).alias("p")).select("p.*").where("value is not null")
     counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.where(F.col("column_name").isNull()).select(F.col("rows").alias("_n"), F.lit(1).alias("_one"))
-    keyed = counts.where(F.col("column_name").isNotNull() & F.col("value").isNotNull()).withColumn("_one", F.lit(1))
-    # ``total`` is one row by construction (the group of the NULL marker), so it
+    total = transactions.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    keyed = counts.withColumn("_one", F.lit(1))
+    # ``total`` is one row by construction (an aggregate without a key), so it
     # is broadcast; a shuffle join on the constant key would gather every value in one task.
     joined = keyed.join(F.broadcast(total), "_one")
     return (joined.where(F.col("rows") >= F.lit(min_share) * F.col("_n"))

@@ -169,18 +169,15 @@ def load_with_quarantine(spark: SparkSession, path: str, contract: TableContract
     ``curate`` (for example the table's recipe) is applied to the good records
     before they are written.
 
-    The parsed file is persisted across the two writes (Spark also requires
-    a materialised input before filtering on the raw-record column); lost
-    blocks are recomputed from the file. Returns both outputs read back.
+    Each output is one pass over the file, so nothing is cached. ``curate`` must
+    use every column: Spark parses only those that are used, and a record counts
+    as malformed by its parsed fields. Returns both outputs read back.
     """
-    parsed = read_csv_with_quarantine(spark, path, contract).persist()
-    try:
-        bad = F.col(CORRUPT_COLUMN).isNotNull()
-        good = parsed.where(~bad).drop(CORRUPT_COLUMN)
-        (good if curate is None else curate(good)).write.parquet(good_path)
-        parsed.where(bad).write.parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = read_csv_with_quarantine(spark, path, contract)
+    bad = F.col(CORRUPT_COLUMN).isNotNull()
+    good = parsed.where(~bad).drop(CORRUPT_COLUMN)
+    (good if curate is None else curate(good)).write.parquet(good_path)
+    parsed.where(bad).write.parquet(quarantine_path)
     return spark.read.parquet(good_path), spark.read.parquet(quarantine_path)
 
 

@@ -56,3 +56,12 @@ def test_header_mismatch_and_bad_values_fail(spark, tmp_path):
     quarantined = landing.read_csv_with_quarantine(spark, str(tmp_path / "bad_value.csv"), CONTRACT)
     rows = quarantined.collect()
     assert rows[0].id == 1 and rows[0].amount is None and "many" in rows[0]._raw_record
+
+
+def test_loaded_and_quarantined_rows_add_up(spark, tmp_path):
+    # Made up for the test: the second id and the fourth amount are broken on purpose.
+    path = tmp_path / "notes.csv"
+    path.write_text("id,note,amount,day,at\n1,a,1.5,,\nx,b,2.5,,\n3,c,3.5,,\n4,d,?,,\n5,e,,,\n")
+    loaded, bad = landing.load_with_quarantine(spark, str(path), CONTRACT, str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert sorted(r.id for r in loaded.collect()) == [1, 3, 5]
+    assert sorted(r._raw_record for r in bad.collect()) == ["4,d,?,,", "x,b,2.5,,"]
