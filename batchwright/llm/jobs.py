@@ -49,7 +49,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 4) == 2
     model = toxicity.fit_toxicity(docs, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

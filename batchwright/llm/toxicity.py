@@ -39,6 +39,7 @@ SWAPPED = re.compile(r"(?<=[^\W\d_])[013457@$]+(?=[^\W\d_])")
 INSERTED = re.compile(r"(?<=[^\W\d_])[*._\-]+(?=[^\W\d_])")
 NO_LETTER = re.compile(r"[\W\d_]+")
 STEMS = (4, 5, 6)
+TOXIC = 0.3  # the score from which a document counts as toxic
 FEATURES = ("words", "abuse", "abuse_share", "address_share", "nearness", "capitals", "punctuation", "shouts", "disguised")
 
 
@@ -187,6 +188,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _scored(docs.select("doc_id", "text"), model).select("doc.doc_id", "score")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = TOXIC) -> DataFrame:
     """``docs`` without the rows that :func:`score_toxicity` scores at ``least`` or more; columns as they are."""
     return _scored(docs, model).where(F.col("score") < least).select("doc.*")

@@ -154,6 +154,12 @@ def test_top_products_equal_brute_force(spark):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect()} == want
 
 
+def test_toxic_documents_are_dropped_from_the_score_that_marks_them(spark):
+    docs = spark.createDataFrame([(1, "a plain text")], "doc_id long, text string")
+    assert toxicity.drop_toxic(docs, toxicity.ToxicityModel(toxicity.ADDRESS, 0.4)).count() == 0
+    assert toxicity.drop_toxic(docs, toxicity.ToxicityModel(toxicity.ADDRESS, 0.2)).count() == 1
+
+
 def test_classifiers_on_held_out_documents(spark):
     other = str.maketrans("aeiou", "ùéàöü")
     rows = []
