@@ -1,10 +1,10 @@
 """Remove passages that repeat across documents, found as sliding spans of sentences.
 
-From every sentence of every document a span runs over the next ones until it has
-several sentences and enough words. Equal spans are brought together by their hash. The
-first one in the order of the table stays, and the sentences of all others are removed.
-Because spans slide by one sentence, a longer passage is covered from its first whole
-sentence to its last.
+Long sentences are first cut into shorter units, at words that the neighbouring words
+alone decide, so that a passage is cut alike wherever it stands. From every unit a span
+runs over the next ones until it has several units and enough words. Equal spans are
+brought together by their hash. The first one in the order of the table stays, and the
+units of all others are removed.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import accumulate
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from batchwright.llm.storage import stored
 
 END = re.compile(r"(?<=[.!?])\s+|\n+")
+WORD = re.compile(r"\S+")
+LONG = 12  # words; longer sentences are cut
+WINDOW = 10  # words, of which one begins a new unit
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
@@ -29,26 +33,55 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [(a, b) for (_, a), (b, _) in zip(cuts, cuts[1:]) if a < b]
 
 
-def spans(text: str, least_sentences: int, least_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, first, last) of the span from each sentence on that has both enough sentences and enough words."""
-    parts = [text[a:b].lower().split() for a, b in sentences(text)]
+def _unit_starts(words: list[str]) -> list[int]:
+    """Which words of a long sentence begin a unit: the smallest by hash of every ``WINDOW`` neighbours, after clause marks first."""
+    keys = [crc32(w.lower().encode("utf-8", "surrogatepass")) + ((before[-1] not in ",;:") << 32) for before, w in zip(words, words[1:])]
+    starts, least = [0], -1
+    for i in range(len(keys) - WINDOW + 1):
+        if least < i:
+            least = min(range(i, i + WINDOW), key=keys.__getitem__)
+        elif keys[i + WINDOW - 1] < keys[least]:
+            least = i + WINDOW - 1
+        else:
+            continue
+        starts.append(least + 1)
+    return starts
+
+
+def units(text: str) -> list[tuple[int, int]]:
+    """Start and end of each sentence, or of each part of a long one."""
+    found = []
+    for a, b in sentences(text):
+        words = text[a:b].split()
+        if len(words) <= LONG:
+            found.append((a, b))
+            continue
+        places = [m.span() for m in WORD.finditer(text, a, b)]
+        starts = _unit_starts(words)
+        found += [(places[i][0] if i else a, places[j - 1][1]) for i, j in zip(starts, [*starts[1:], len(places)])]
+    return found
+
+
+def spans(text: str, least_units: int, least_words: int) -> Iterator[tuple[int, int, int]]:
+    """(hash, first, last) of the span from each unit on that has both enough units and enough words."""
+    parts = [text[a:b].lower().split() for a, b in units(text)]
     words = [w for part in parts for w in part]
     ends = [0, *accumulate(map(len, parts))]
     last = 0
     for first in range(len(parts)):
-        last = max(last, first + least_sentences)
+        last = max(last, first + least_units)
         while last <= len(parts) and ends[last] < ends[first] + least_words:
             last += 1
         if last > len(parts):
             break
-        found = blake2b(" ".join(words[ends[first]:ends[last]]).encode("utf-8", "surrogatepass"), digest_size=8)
-        yield int.from_bytes(found.digest(), "little", signed=True), first, last - 1
+        span = blake2b(" ".join(words[ends[first]:ends[last]]).encode("utf-8", "surrogatepass"), digest_size=8)
+        yield int.from_bytes(span.digest(), "little", signed=True), first, last - 1
 
 
-def remove_repeated_spans(docs: DataFrame, least_sentences: int = 2, least_words: int = 12) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) without the sentences of repeated spans, but for each span's first occurrence.
+def remove_repeated_spans(docs: DataFrame, least_units: int = 2, least_words: int = 12) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) without the sentences, or parts of long ones, of repeated spans, but for each span's first occurrence.
 
-    A span has at least so many sentences and words; its first occurrence is that of the smallest ``doc_id``,
+    A span has at least so many of these units and words; its first occurrence is that of the smallest ``doc_id``,
     then the earliest in the text. The columns stay as they are, and ``removed`` (an array of the texts taken
     out) follows. Null texts stay null, a copy of a whole document becomes empty, rows without ``doc_id`` stay
     as they are, rows that share one are treated alike, and an empty table stays empty.
@@ -56,25 +89,28 @@ def remove_repeated_spans(docs: DataFrame, least_sentences: int = 2, least_words
 
     def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = [(doc, *span) for doc, text in zip(part["doc_id"], part["text"]) for span in spans(text, least_sentences, least_words)]
-            found = pd.DataFrame(rows, columns=["doc_id", "span", "first", "last"]).astype("int64")
-            found["again"] = found.duplicated(["doc_id", "span"])
-            yield found
+            rows = []
+            for doc, text in zip(part["doc_id"], part["text"]):
+                ends: dict[int, int] = {}
+                # A span that overlaps its own first occurrence belongs to it.
+                rows += [(doc, span, first, last, first > ends.setdefault(span, last)) for span, first, last in spans(text, least_units, least_words)]
+            yield pd.DataFrame(rows, columns=["doc_id", "span", "first", "last", "again"]).astype(
+                {"doc_id": "int64", "span": "int64", "first": "int64", "last": "int64", "again": "bool"})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     found = stored(texts.mapInPandas(find, "doc_id long, span long, first long, last long, again boolean"), "sentence-spans")
     repeated = found.groupBy("span").agg(F.count("*").alias("n"), F.min("doc_id").alias("kept")).where("n > 1")
     later = found.join(repeated, "span").where("again or doc_id != kept")
-    covered = stored(later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("covered")), "covered-sentences")
+    covered = stored(later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("covered")), "covered-units")
 
     @F.pandas_udf("struct<text:string,removed:array<string>>")
     def cut(texts: pd.Series, covers: pd.Series) -> pd.DataFrame:
         kept, removed = [], []
         for text, cover in zip(texts, covers):
             gone = {i for c in cover for i in range(c["first"], c["last"] + 1)} if cover is not None else ()
-            places = sentences(text or "")
+            places = units(text or "")
             removed.append([text[a:b] for i, (a, b) in enumerate(places) if i in gone])
-            # A sentence goes with the white space after it.
+            # A unit goes with the white space after it.
             starts = [a for a, _ in places] + [len(text or "")]
             edges = [0, *[x for i in range(len(places)) if i in gone for x in starts[i:i + 2]], len(text or "")]
             kept.append(text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))

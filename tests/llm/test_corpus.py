@@ -126,6 +126,15 @@ def test_repeated_passages_stay_once(spark):
     assert found[4].text == odd_rows()[3][1] and found[7].text == odd_rows()[7][1]
 
 
+def test_passages_within_long_sentences_are_found(spark):
+    passage = prose(78, 55).replace(".", "")
+    rows = [(i, f"{prose(i, 30).replace('.', '')} {passage} {prose(i + 50, 30).replace('.', '')}") for i in (1, 2)]
+    found = {r.doc_id: r for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == rows[0][1]
+    removed = " ".join(found[2].removed)
+    assert removed in passage and len(removed.split()) > 27
+
+
 def test_fingerprints_follow_edits(spark):
     rows = [(i * 3000, prose(i, 200), "s", "") for i in range(8)] + [(None, None, None, None), (50000, prose(0, 200), "s", "")]
     found = {r.doc_id: r for r in order_minhash.edit_fingerprints(spark.createDataFrame(rows, DOCS)).collect()}
