@@ -2,15 +2,18 @@
 
 Long sentences are first cut into shorter units, at words that the neighbouring words
 alone decide, so that a passage is cut alike wherever it stands. From every unit a span
-runs over the next ones until it has several units and enough words. Equal spans are
-brought together by their hash. The first one in the order of the table stays, and the
-units of all others are removed.
+runs over the next ones, and to every unit over those before it, until it has several
+units and enough words. Equal spans are brought together by their hash. The first one in
+the order of the table stays, and the units of all others are removed. Because spans
+slide by one unit in both directions, a longer passage is covered from its first whole
+unit to its last.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from itertools import accumulate
 from zlib import crc32
@@ -33,9 +36,16 @@ def sentences(text: str) -> list[tuple[int, int]]:
     return [(a, b) for (_, a), (b, _) in zip(cuts, cuts[1:]) if a < b]
 
 
+@lru_cache(1 << 16)
+def _hash(word: str) -> int:
+    return crc32(word.encode("utf-8", "surrogatepass"))
+
+
 def _unit_starts(words: list[str]) -> list[int]:
-    """Which words of a long sentence begin a unit: the smallest by hash of every ``WINDOW`` neighbours, after clause marks first."""
-    keys = [crc32(w.lower().encode("utf-8", "surrogatepass")) + ((before[-1] not in ",;:") << 32) for before, w in zip(words, words[1:])]
+    """Which words of a sentence begin a unit: in a long one the smallest by hash of every ``WINDOW`` neighbours, after clause marks first."""
+    if len(words) <= LONG:
+        return [0]
+    keys = [_hash(w) + ((before[-1] not in ",;:") << 32) for before, w in zip(words, words[1:])]
     starts, least = [0], -1
     for i in range(len(keys) - WINDOW + 1):
         if least < i:
@@ -52,28 +62,34 @@ def units(text: str) -> list[tuple[int, int]]:
     """Start and end of each sentence, or of each part of a long one."""
     found = []
     for a, b in sentences(text):
-        words = text[a:b].split()
-        if len(words) <= LONG:
-            found.append((a, b))
-            continue
-        places = [m.span() for m in WORD.finditer(text, a, b)]
-        starts = _unit_starts(words)
-        found += [(places[i][0] if i else a, places[j - 1][1]) for i, j in zip(starts, [*starts[1:], len(places)])]
+        starts = _unit_starts(text[a:b].lower().split())
+        places = [m.span() for m in WORD.finditer(text, a, b)] if len(starts) > 1 else []
+        cuts = [(places[i - 1][1], places[i][0]) for i in starts[1:]]
+        found += zip([a, *[start for _, start in cuts]], [*[end for end, _ in cuts], b])
     return found
 
 
 def spans(text: str, least_units: int, least_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, first, last) of the span from each unit on that has both enough units and enough words."""
-    parts = [text[a:b].lower().split() for a, b in units(text)]
+    """(hash, first, last) of the shortest spans from each unit on and up to each unit that have both enough units and enough words.
+
+    A text that is too short for any is one span.
+    """
+    parts = []
+    for a, b in sentences(text):
+        own = text[a:b].lower().split()
+        starts = _unit_starts(own)
+        parts += [own[i:j] for i, j in zip(starts, [*starts[1:], len(own)])]
     words = [w for part in parts for w in part]
     ends = [0, *accumulate(map(len, parts))]
-    last = 0
-    for first in range(len(parts)):
-        last = max(last, first + least_units)
-        while last <= len(parts) and ends[last] < ends[first] + least_words:
-            last += 1
-        if last > len(parts):
-            break
+    found, first = {}, 0
+    for last in range(least_units, len(parts) + 1):
+        # The latest start for this end; starts that it passes have their shortest span here.
+        while first <= last - least_units and ends[last] >= ends[first] + least_words:
+            found[first, last] = None
+            first += 1
+        if first:
+            found[first - 1, last] = None
+    for first, last in found or ([(0, len(parts))] if words else []):
         span = blake2b(" ".join(words[ends[first]:ends[last]]).encode("utf-8", "surrogatepass"), digest_size=8)
         yield int.from_bytes(span.digest(), "little", signed=True), first, last - 1
 
@@ -107,7 +123,11 @@ def remove_repeated_spans(docs: DataFrame, least_units: int = 2, least_words: in
     def cut(texts: pd.Series, covers: pd.Series) -> pd.DataFrame:
         kept, removed = [], []
         for text, cover in zip(texts, covers):
-            gone = {i for c in cover for i in range(c["first"], c["last"] + 1)} if cover is not None else ()
+            if cover is None:
+                kept.append(text)
+                removed.append([])
+                continue
+            gone = {i for c in cover for i in range(c["first"], c["last"] + 1)}
             places = units(text or "")
             removed.append([text[a:b] for i, (a, b) in enumerate(places) if i in gone])
             # A unit goes with the white space after it.

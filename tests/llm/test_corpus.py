@@ -135,6 +135,13 @@ def test_passages_within_long_sentences_are_found(spark):
     assert removed in passage and len(removed.split()) > 27
 
 
+def test_copies_lose_their_short_last_sentences(spark):
+    texts = [prose(79, 63) + " The end.", "Too short for a span."]
+    rows = [(10 * i + copy, text) for i, text in enumerate(texts) for copy in (1, 2)]
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: texts[0], 2: "", 11: texts[1], 12: ""}
+
+
 def test_fingerprints_follow_edits(spark):
     rows = [(i * 3000, prose(i, 200), "s", "") for i in range(8)] + [(None, None, None, None), (50000, prose(0, 200), "s", "")]
     found = {r.doc_id: r for r in order_minhash.edit_fingerprints(spark.createDataFrame(rows, DOCS)).collect()}
