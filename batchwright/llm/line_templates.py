@@ -4,9 +4,9 @@ Templates come from a tree of fixed depth: a line's path is its number of tokens
 leading tokens, where tokens with a digit count as variable. The node at the end of a
 path generalises its lines: a place where no token holds a majority is a variable field.
 A line follows its node's template if it has most of its fixed tokens. Lines of templates
-that many documents have are dropped. A document that consists mostly of such lines is a
-copy as a whole rather than a text with boilerplate; it is left to document
-deduplication and keeps all its lines.
+that many documents have are dropped. Documents that are copies or near copies of each other
+count as one here, as their lines recur with the whole text, which is a matter for document
+deduplication.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.llm.storage import stored
+from batchwright.operators.graph import connected_components
 
 VARIABLE = "<*>"
+SKETCH = 64  # hashes kept of a text
+KEYS = 16  # of them, for finding texts to compare
 
 
 def _masked(line: Column) -> Column:
@@ -28,7 +31,7 @@ def _masked(line: Column) -> Column:
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
     """(doc_id, place, line, node, form) of all lines with text; ``node`` is the hash of a line's path, ``form`` of its tokens."""
     rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "raw")).where(F.trim("raw") != "")
-    rows = rows.select("doc_id", "place", F.length("raw").alias("chars"), _masked(F.col("raw")).alias("line"))
+    rows = rows.select("doc_id", "place", _masked(F.col("raw")).alias("line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     return rows.withColumns({"node": F.xxhash64(tokens, F.substring_index("line", " ", depth)), "form": F.xxhash64("line")})
 
@@ -62,21 +65,51 @@ def recurring_forms(docs: DataFrame, places: DataFrame, least: int, depth: int =
         "form", F.when(F.col("follows"), F.array_join("template", " ")).otherwise(F.col("line")).alias("template"))
 
 
-def drop_recurring_lines(docs: DataFrame, least: int = 10, most: float = 0.5) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) without the lines whose template is in ``least`` documents or more.
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's five-word sequences, in order."""
+    words = F.filter(F.split(F.translate(text, "\n\t", "  "), " "), lambda w: w != "")
+    hashes = F.transform(F.array(words), lambda w: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 5))))[0]
+    return F.slice(F.array_distinct(F.slice(F.sort_array(hashes), 1, 4 * SKETCH)), 1, SKETCH)
 
-    Documents keep their other columns and lines, in order. One in which such lines make up more than the
-    share ``most`` of the text keeps them all, so no text becomes empty. Null and empty texts and rows
+
+def distinct_texts(docs: DataFrame, chosen: DataFrame, alike: float = 0.7) -> DataFrame:
+    """(doc_id, original): a number for each of the ``chosen`` ids that copies and near copies of a text share.
+
+    Texts are near copies if about the share ``alike`` of all their five-word sequences is in both, or if others link them.
+    """
+    marked = docs.select("doc_id", _sketch(F.col("text")).alias("sketch")).join(chosen, "doc_id", "left_semi")
+    marked = stored(marked.withColumn("copy", F.xxhash64("sketch")), "text-sketches")
+    texts = stored(marked.groupBy("copy").agg(F.first("sketch").alias("sketch")), "distinct-sketches")
+    keys = texts.select("copy", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    first = keys.groupBy("key").agg(F.min("copy").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = keys.join(first, "key").where("copy != first").select("copy", "first").distinct()
+    pairs = pairs.join(texts, "copy").join(texts.toDF("first", "other"), "first")
+    least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    both = F.size(F.array_intersect(least, F.array_intersect("sketch", "other")))
+    links = stored(pairs.where(both >= F.size(least) * alike).select("copy", "first"), "copy-links")
+    groups = connected_components(links.select(F.explode(F.array("copy", "first")).alias("node"), F.col("first").alias("group")))
+    return (marked.select("doc_id", "copy").join(groups.withColumnRenamed("node", "copy"), "copy", "left")
+            .groupBy("doc_id").agg(F.min(F.coalesce("component", "copy")).alias("original")))
+
+
+def drop_recurring_lines(docs: DataFrame, least: int = 10) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) without the lines whose template is in ``least`` distinct texts or more.
+
+    Documents keep their other columns and lines, in order; one that has only such lines becomes empty. Null and empty texts and rows
     without ``doc_id`` stay as they are; rows that share an id count as one document, and lose the lines
     that recur at the same places. An empty table stays empty.
     """
     known = docs.select("doc_id", "text").where("doc_id is not null")
     lines = stored(_lines(known, 3).drop("line"), "line-hashes")
-    forms = stored(recurring_forms(known, lines, least).select("form").distinct(), "recurring-forms")
-    found = lines.join(forms.withColumn("recurs", F.lit(True)), "form", "left_semi")
-    places = stored(found.groupBy("doc_id").agg(F.collect_set("place").alias("places"), F.sum("chars").alias("chars")), "recurring-lines")
+    forms = stored(recurring_forms(known, lines, least).select("form", F.xxhash64("template").alias("template")).distinct(), "recurring-forms")
+    found = stored(lines.join(forms, "form").select("doc_id", "place", "template"), "recurring-lines")
+    shared = found.groupBy("doc_id", "template").agg(F.lit(1).alias("one"))
+    texts = shared.join(distinct_texts(known, found.select("doc_id").distinct()), "doc_id")
+    kept = texts.groupBy("template", "original").agg(F.lit(1).alias("one")).groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
+    places = found.join(stored(kept, "recurring-templates"), "template", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     rows = docs.select(F.struct("*").alias("doc"))
     joined = rows.join(places, rows["doc.doc_id"] == places["doc_id"], "left")
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
-    text = F.when(F.col("chars") <= F.length("doc.text") * most, left).otherwise(F.col("doc.text"))
+    text = F.when(F.col("places").isNotNull(), left).otherwise(F.col("doc.text"))
     return joined.select(*[text.alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

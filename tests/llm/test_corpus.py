@@ -116,6 +116,14 @@ def test_recurring_lines_are_dropped_and_copies_left_whole(spark):
     assert line_templates.drop_recurring_lines(docs.where("false")).count() == 0
 
 
+def test_notices_are_dropped_from_short_texts_and_from_copies(spark):
+    notice = prose(902, 40)
+    rows = [(i, f"{notice}\n{prose(i, 12)}") for i in range(12)]
+    rows += [(100 + i, f"{notice}\n{prose(903, 60)}\n{prose(904, 50)} {prose(i, 2)}") for i in range(15)]
+    left = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {i: text.removeprefix(notice + "\n") for i, text in rows}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(77, 63)
     rows = [(10 + i, f"{prose(i, 36)} {passage} {prose(i + 50, 36)}", "s", "") for i in range(4)]
