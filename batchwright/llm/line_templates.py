@@ -3,7 +3,9 @@
 Templates come from a tree of fixed depth: a line's path is its number of tokens and its
 leading tokens, where tokens with a digit count as variable. The node at the end of a
 path generalises its lines: a place where no token holds a majority is a variable field.
-A line follows its node's template if it has most of its fixed tokens. Lines of templates
+A line follows its node's template if it has most of its fixed tokens. The lines that do
+not are divided by the most frequent token that each has and the others lack, and every
+part finds its own template in the same way. Lines of templates
 that many documents have are dropped. Documents that are copies or near copies of each other
 count as one here, as their lines recur with the whole text, which is a matter for document
 deduplication.
@@ -11,6 +13,8 @@ deduplication.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,22 +51,41 @@ def recurring_forms(docs: DataFrame, places: DataFrame, least: int, depth: int =
     nodes = stored(forms.groupBy("node").agg(F.sum("docs").alias("all")).where(F.col("all") >= least), "line-nodes")
     texts = _lines(docs, depth).select("line", "node", "form").join(nodes, "node", "left_semi").groupBy("node", "form").agg(F.first("line").alias("line"))
     known = stored(texts.join(forms, ["node", "form"]), "line-texts")
-    tokens = known.select("node", "docs", F.posexplode(F.split("line", " ")).alias("at", "token"))
-    counts = tokens.groupBy("node", "at", "token").agg(F.sum("docs").alias("docs"))
-    fields = counts.groupBy("node", "at").agg(F.max_by("token", F.struct("docs", "token")).alias("token"),
-                                              F.max("docs").alias("most"), F.sum("docs").alias("all"))
-    fields = fields.withColumn("token", F.when(F.col("most") * 2 > F.col("all"), F.col("token")).otherwise(VARIABLE))
-    templates = fields.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("at", "token"))).alias("fields"))
-    templates = templates.select("node", F.transform("fields", lambda f: f["token"]).alias("template"))
-    fixed = F.size(F.filter("template", lambda t: t != VARIABLE))
-    equal = F.size(F.filter(F.zip_with("template", F.split("line", " "), lambda t, w: (t == w) & (t != VARIABLE)), lambda same: same))
-    judged = stored(known.join(templates, "node").select(
-        "node", "form", "docs", "line", "template",
-        ((fixed * 2 > F.size("template")) & (equal >= fixed * similarity)).alias("follows")), "line-templates")
-    shared = judged.where("follows").groupBy("node").agg(F.sum("docs").alias("following"))
-    return judged.join(shared, "node", "left").where(
-        (F.col("docs") >= least) | (F.col("follows") & (F.col("following") >= least))).select(
-        "form", F.when(F.col("follows"), F.array_join("template", " ")).otherwise(F.col("line")).alias("template"))
+    done = []
+    while True:
+        tokens = known.select("node", "docs", F.posexplode(F.split("line", " ")).alias("at", "token"))
+        counts = tokens.groupBy("node", "at", "token").agg(F.sum("docs").alias("docs"))
+        fields = counts.groupBy("node", "at").agg(F.max_by("token", F.struct("docs", "token")).alias("token"),
+                                                  F.max("docs").alias("most"), F.sum("docs").alias("all"))
+        fields = fields.withColumn("token", F.when(F.col("most") * 2 > F.col("all"), F.col("token")).otherwise(VARIABLE))
+        templates = fields.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("at", "token"))).alias("fields"))
+        templates = templates.select("node", F.transform("fields", lambda f: f["token"]).alias("template"))
+        fixed = F.size(F.filter("template", lambda t: t != VARIABLE))
+        equal = F.size(F.filter(F.zip_with("template", F.split("line", " "), lambda t, w: (t == w) & (t != VARIABLE)), lambda same: same))
+        judged = stored(known.join(templates, "node").select(
+            "node", "form", "docs", "line", "template",
+            ((fixed * 2 > F.size("template")) & (equal >= fixed * similarity)).alias("follows")), "line-templates")
+        shared = judged.where("follows").groupBy("node").agg(F.sum("docs").alias("following"))
+        done.append(judged.join(shared, "node", "left").where(
+            (F.col("docs") >= least) | (F.col("follows") & (F.col("following") >= least))).select(
+            "form", F.when(F.col("follows"), F.array_join("template", " ")).otherwise(F.col("line")).alias("template")))
+        known = _divided(judged.where("not follows").select("node", "form", "docs", "line"), least)
+        if known.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+
+
+def _divided(lines: DataFrame, least: int) -> DataFrame:
+    """``lines`` (node, form, docs, line) with a new node for each part of a node that shares a token; parts in fewer than ``least`` documents go."""
+    tokens = lines.select("node", "form", "docs", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    counts = tokens.groupBy("node", "at", "token").agg(F.sum("docs").alias("having"))
+    every = lines.groupBy("node").agg(F.sum("docs").alias("every"))
+    # A part in fewer documents cannot hold a template that recurs, and a token of all lines divides nothing.
+    parting = counts.where(F.col("having") >= least).join(every, "node").where("having < every")
+    chosen = tokens.drop("docs").join(parting, ["node", "at", "token"]).groupBy("node", "form").agg(
+        F.max(F.struct("having", F.negative("at").alias("before"), F.xxhash64("token").alias("token"))).alias("part"))
+    parts = lines.join(chosen, ["node", "form"]).select(F.xxhash64("node", "part").alias("node"), "form", "docs", "line")
+    large = parts.groupBy("node").agg(F.sum("docs").alias("every")).where(F.col("every") >= least)
+    return stored(parts.join(large, "node", "left_semi"), "line-parts")
 
 
 def _sketch(text: Column) -> Column:

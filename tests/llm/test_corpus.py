@@ -124,6 +124,17 @@ def test_notices_are_dropped_from_short_texts_and_from_copies(spark):
     assert left == {i: text.removeprefix(notice + "\n") for i, text in rows}
 
 
+def test_templates_that_begin_alike_are_told_apart(spark):
+    # Made-up notices with a word as their field; all have as many words and the same first three.
+    kinds = ["This page was printed by {} for members of the club", "This page was last changed when {} moved to another server",
+             "This page was translated from {} with help of our readers"]
+    rows = [(20 * k + i, f"{prose(i + 40 * k, 60)}\n{kind.format('name' + SYLLABLES[i % 12] + SYLLABLES[i // 12])}")
+            for k, kind in enumerate(kinds) for i in range(14)]
+    assert len({len(kind.split()) for kind in kinds}) == 1
+    left = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {i: text.split("\n")[0] for i, text in rows}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(77, 63)
     rows = [(10 + i, f"{prose(i, 36)} {passage} {prose(i + 50, 36)}", "s", "") for i in range(4)]
