@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.llm import (
-    language, line_templates, mixing, near_duplicates, order_minhash, packing, quality, sentence_spans, toxicity, vector_search,
+    collocations, language, line_templates, mixing, near_duplicates, order_minhash, packing, quality, sentence_spans, suffix_blocks,
+    toxicity, vector_search,
 )
 from batchwright.llm.linear_text import id_remainder
 from batchwright.sources.tables import read_table
@@ -86,3 +87,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = order_minhash.edit_fingerprints(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
                         "edited_fingerprint", "near_edited", "near_next")
+
+
+def documents_without_earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes because an earlier one has the same 50 bytes, with a digest of the rest."""
+    found = suffix_blocks.remove_earlier_strings(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two to four words in each language that belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
