@@ -17,10 +17,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import DecimalType, StringType, TimestampType
 
 from batchwright.contracts import Batch
 from batchwright.functions import text
+from batchwright.functions.time import utc_day
 
 WORD_BREAKS = re.compile(r"[\s_-]+")
 
@@ -117,8 +118,8 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], lenient: bool = False)
 
 
 def timestamp_to_date(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop the time of day (session-time-zone ``to_date``) from timestamp columns."""
-    return df.withColumns({c: F.to_date(F.col(c)) for c in columns})
+    """Cut timestamps to their UTC day, whatever the session's time zone; other columns are cast to a date."""
+    return df.withColumns({c: utc_day(c) if df.schema[c].dataType == TimestampType() else F.to_date(c) for c in columns})
 
 
 def fill_blank_columns(df: DataFrame, columns: Iterable[str], default: str = "Unknown") -> DataFrame:

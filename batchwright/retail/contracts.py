@@ -35,6 +35,9 @@ _DISCOUNTS = schema_of(
     "sub_category string"
 )
 
+# The account that sales without a known customer belong to.
+WALK_IN_CUSTOMER = 1
+
 # Whole-value patterns declared for customer contact data.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 PHONE_PATTERN = r"^\+63\s9\d{2}-\d{3}-\d{4}\z"
