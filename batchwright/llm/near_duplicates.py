@@ -49,8 +49,8 @@ def word_hashes(text: str) -> np.ndarray:
         return np.empty(0, np.uint64)
     place = np.arange(starts[0], len(raw)) - np.repeat(starts, np.diff(np.append(starts, len(raw))))
     terms = (raw[starts[0]:].astype(np.uint64) + np.uint64(1)) * _PLACE[place & 4095]
-    if len(place) > 4096:
-        terms *= _PLACE[place >> 12 & 4095]
+    late = np.flatnonzero(place > 4095)  # within one very long word
+    terms[late] *= _PLACE[place[late] >> 12 & 4095]
     terms[space[starts[0]:]] = 0
     return mix(np.add.reduceat(terms, starts - starts[0]))
 
