@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ class WordIds(dict):
     The vocabulary's tokens never cross white space, so a text's ids are those of its
     words in turn. Words of Latin letters, digits and plain punctuation go straight to
     the merge table piece by piece; all others take the tokenizer's whole path. The
-    table is emptied when it reaches ``most`` words, which bounds a worker's memory.
+    table is emptied when it reaches ``most`` words, which bounds a worker's memory. The
+    vocabulary's special tokens are found first, as the tokenizer does.
     """
 
     def __init__(self, path: str, most: int = 400_000):
@@ -56,6 +58,8 @@ class WordIds(dict):
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.merges = self.tokenizer.model
+        special = {t.content: np.array([i], "<u4").tobytes() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special, self.between = special, re.compile(f"({'|'.join(map(re.escape, special))})")
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.visible = {ord(c): level.pre_tokenize_str(c)[0][0] for c in map(chr, range(33, 256)) if SIMPLE.fullmatch(c)}
 
@@ -72,14 +76,25 @@ class WordIds(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return b"".join(self.special[part] if part in self.special else self._words(part) for part in self.between.split(text))
+        return self._words(text)
+
+    def _words(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(1)
+def word_ids(path: str) -> WordIds:
+    """The table of a worker process, which one task hands on to the next."""
+    return WordIds(path)
+
+
 class Windows:
     """Open windows by fill level; ``add`` and ``close`` yield finished rows.
 
-    ``most_open`` bounds memory: when so many windows are open, they are poured
-    together as at the end. Pieces are (doc, start, ids, doc_tokens).
+    ``most_open`` bounds memory: when so many windows are open, the fullest one is
+    topped up from the emptiest and closed. Pieces are (doc, start, ids, doc_tokens).
     """
 
     def __init__(self, size: int, first_id: int, most_open: int = 2048):
@@ -102,11 +117,12 @@ class Windows:
             else:
                 self._put(level + length, window)
                 if self.counts.sum() >= self.most_open:
-                    yield from self._pour()
+                    yield from self._top_up()
 
     def close(self) -> Iterator[tuple]:
         """Pour the open windows together; what is left over goes into runs of power-of-two lengths."""
-        yield from self._pour()
+        while int(self.counts.sum()) > 1:
+            yield from self._top_up()
         for level in list(self.levels):
             pieces = self._take(level)
             for bit in reversed(range(level.bit_length())):
@@ -137,22 +153,21 @@ class Windows:
             del self.levels[level]
         return window
 
-    def _pour(self) -> Iterator[tuple]:
-        """Fill the fullest open windows from the emptiest, cutting documents, until one is left."""
-        while int(self.counts.sum()) > 1:
-            level = max(self.levels)
-            window = self._take(level)
-            while level < self.size and self.levels:
-                source = min(self.levels)
-                moved, rest = _cut(self._take(source), min(source, self.size - level))
-                window += moved
-                level += sum(len(p[2]) for p in moved) // 4
-                if rest:
-                    self._put(sum(len(p[2]) for p in rest) // 4, rest)
-            if level == self.size:
-                yield from self._emit(window)
-            else:
-                self._put(level, window)
+    def _top_up(self) -> Iterator[tuple]:
+        """Fill the fullest open window from the emptiest, cutting documents."""
+        level = max(self.levels)
+        window = self._take(level)
+        while level < self.size and self.levels:
+            source = min(self.levels)
+            moved, rest = _cut(self._take(source), min(source, self.size - level))
+            window += moved
+            level += sum(len(p[2]) for p in moved) // 4
+            if rest:
+                self._put(sum(len(p[2]) for p in rest) // 4, rest)
+        if level == self.size:
+            yield from self._emit(window)
+        else:
+            self._put(level, window)
 
     def _emit(self, window: list) -> Iterator[tuple]:
         offset = 0
@@ -190,7 +205,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 4096, end
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         windows = Windows(window, TaskContext.get().partitionId() << 40)
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
