@@ -9,7 +9,6 @@ best codewords cost nearly the same are flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from batchwright.llm.storage import stored
 
 SIZES = (1, 2, 3)
 BITS = 15
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -96,7 +94,7 @@ def identify_languages(docs: DataFrame, model: CodeClassifier | None) -> DataFra
     """
 
     def judge(text: str | None) -> tuple[str, float, bool]:
-        return model.decode(text) if model and text and LETTER.search(text) else (UNKNOWN, 0.0, False)
+        return model.decode(text) if model and text and any(map(str.isalpha, text)) else (UNKNOWN, 0.0, False)
 
     def identify(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
