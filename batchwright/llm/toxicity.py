@@ -70,28 +70,33 @@ def word_beginnings(text: str) -> np.ndarray:
     return found
 
 
-def learn_lexicon(texts: list[str], labels: np.ndarray) -> np.ndarray:
+def beginnings_in_place(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct word beginnings of a whole text, and a hash of each one's first place: itself and its neighbours."""
+    found = np.concatenate([word_beginnings(readable(b)[0]) for b in blocks(text or "")])
+    words = np.concatenate([[np.uint64(0)], found[:, -1], [np.uint64(0)]])
+    beside = words[:-2] * np.uint64(3) + words[2:] * np.uint64(5)
+    own, first = np.unique(found, return_index=True)
+    return own, mix(own + beside[first // found.shape[1]]) if len(own) else own
+
+
+def learn_lexicon(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
     """Hashes of the listed insults and of all word beginnings that tell toxic documents from others.
 
-    A beginning is taken if it is in toxic documents at least four times as often as
-    their share says, by more than chance explains among so many candidates. It counts
-    once for each pair of neighbouring words; else all words of a much-copied document
-    or passage would pass.
+    ``texts`` come from :func:`beginnings_in_place`. A beginning is taken if it is in toxic
+    documents at least four times as often as their share says, by more than chance explains
+    among so many candidates. It counts once for each pair of neighbouring words; else all
+    words of a much-copied document or passage would pass. Beginnings are counted in eight
+    parts by their hash, so that the memory for it stays small.
     """
-    prior = min(max(float(labels.mean()), 1e-6), 1 - 1e-6)
-    stems, places, toxic = [], [], []
-    for text, label in zip(texts, labels):
-        found = np.concatenate([word_beginnings(readable(b)[0]) for b in blocks(text or "")])
-        words = np.concatenate([[np.uint64(0)], found[:, -1], [np.uint64(0)]])
-        beside = words[:-2] * np.uint64(3) + words[2:] * np.uint64(5)
-        own, first = np.unique(found, return_index=True)
-        stems.append(own)
-        places.append(mix(own + beside[first // found.shape[1]]) if len(own) else own)
-        toxic.append(np.full(len(own), label))
-    _, first = np.unique(np.concatenate(places), return_index=True)
-    stems, where = np.unique(np.concatenate(stems)[first], return_inverse=True)
-    toxic = np.bincount(where, np.concatenate(toxic)[first], len(stems))
-    total = np.bincount(where, minlength=len(stems))
+    prior, counted = min(max(float(labels.mean()), 1e-6), 1 - 1e-6), []
+    for part in range(8):
+        chosen = [own >> np.uint64(61) == part for own, _ in texts]
+        stems, places = (np.concatenate([t[i][c] for t, c in zip(texts, chosen)]) for i in (0, 1))
+        toxic = np.repeat(labels > 0, [np.count_nonzero(c) for c in chosen])
+        first = np.unique(places, return_index=True)[1]
+        stems, where = np.unique(stems[first], return_inverse=True)
+        counted.append((stems, np.bincount(where, toxic[first], len(stems)), np.bincount(where, minlength=len(stems))))
+    stems, toxic, total = map(np.concatenate, zip(*counted))
     share = np.clip(toxic / total, 1e-9, 1 - 1e-9)
     surprise = total * (share * np.log(share / prior) + (1 - share) * np.log((1 - share) / (1 - prior)))
     learned = stems[(share > min(4 * prior, (1 + prior) / 2)) & (surprise > np.log(len(stems)) + 2) & (stems != 0)]
@@ -135,30 +140,36 @@ class ToxicityModel:
     scale: IsotonicRegressionModel | None = None
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, rounds: int = 12) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, rounds: int = 12, longest: int = 100_000) -> ToxicityModel:
     """Learn from the texts of at most ``most`` rows of ``labels`` (``doc_id``, ``label`` 0 or 1), chosen by hash.
 
-    A third of them, which neither the lexicon nor the trees see, sets the scale. Null
-    labels are left out. If either part lacks one of the classes there are no trees, and
-    the lexicon alone decides.
+    Null labels are left out, and so are texts of over ``longest`` bytes, which bounds the driver's
+    memory. The trees learn how far to trust the lexicon and the scale how far to trust the
+    trees, so both see each document through a lexicon made from other ones, and the scale sees
+    none that the trees saw. The lexicon that scores is made from all. If a part lacks one of the
+    classes there are no trees, and the listed insults alone decide.
     """
     chosen = labels.where(F.col("label").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = text_sample(docs, chosen)
-    y = sample["label"].to_numpy(float)
-    part = np.arange(len(sample)) % 3
+    sample = text_sample(docs.where(F.octet_length("text") <= longest), chosen)
+    y, texts = sample["label"].to_numpy(float), sample["text"].tolist()
+    fold, part = np.arange(len(y)) % 4, np.arange(len(y)) // 4 % 2
     share = float(y.mean()) if len(y) else 0.0
-    if any(len(np.unique(y[part == p])) < 2 for p in range(3)):
+    if any(len(np.unique(y[part == p])) < 2 for p in range(2)):
         return ToxicityModel(_hashes(INSULTS), share)
-    # The trees learn how far to trust the lexicon, so they need documents that it was not made from.
-    lexicon = learn_lexicon(sample["text"][part == 0].tolist(), y[part == 0])
-    rows = pd.DataFrame({"features": [dense_features(t, lexicon) for t in sample["text"]], "label": y, "part": part})
-    known = docs.sparkSession.createDataFrame(rows).withColumn("features", array_to_vector("features")).coalesce(1).cache()
-    trees = GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.3, seed=1).fit(known.where("part = 1"))
-    raw = trees.transform(known.where("part = 2")).select("label", vector_to_array("probability")[1].alias("raw"))
+    found, seen = list(map(beginnings_in_place, texts)), [[]] * len(y)
+    for k in range(4):
+        lexicon = learn_lexicon([f for f, other in zip(found, fold != k) if other], y[fold != k])
+        for i in np.flatnonzero(fold == k):
+            seen[i] = dense_features(texts[i], lexicon)
+    lexicon = learn_lexicon(found, y)
+    del found, texts, sample
+    known = docs.sparkSession.createDataFrame(pd.DataFrame({"features": seen, "label": y, "part": part}))
+    known = known.withColumn("features", array_to_vector("features")).coalesce(1).cache()
+    trees = GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.3, seed=1).fit(known.where("part = 0"))
+    raw = trees.transform(known.where("part = 1")).select("label", vector_to_array("probability")[1].alias("raw"))
     scale = IsotonicRegression(featuresCol="raw", labelCol="label").fit(raw)
     known.unpersist()
-    final = learn_lexicon(sample["text"].tolist(), y)
-    return ToxicityModel(final, share, trees, scale)
+    return ToxicityModel(lexicon, share, trees, scale)
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -40,8 +40,8 @@ def test_packing_returns_every_id_once(spark, tokenizer_file):
     from tokenizers import Tokenizer
 
     rows = odd_rows() + [(i, prose(i, i * 7), "z", "") for i in range(10, 90)]
+    rows += [(200, "<|endoftext|>", "z", ""), (201, f"end<|endoftext|> of <|startoftext|>{prose(1, 9)} <|endoftext", "z", "")]
     whole = Tokenizer.from_file(tokenizer_file)
-    whole.encode_special_tokens = True
     want = collections.Counter(tuple(whole.encode(t or "", add_special_tokens=False).ids + [2]) for _, t, _, _ in rows)
     pieces = packing.pack_documents(spark.createDataFrame(rows, DOCS).coalesce(2), tokenizer_file, window=256).collect()
     once = [p for p in pieces if p.doc_id not in (5, None)]
@@ -100,6 +100,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(i, len(s), root(i), root(i) == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_on_both_sides_of_4096_bytes(spark):
+    words = (prose(7, 2000)[:4000].rsplit(" ", 1)[0]).split()
+    short, long = " ".join(words), " ".join(words + prose(8, 40).split())
+    assert len(short) < 4096 < len(long)
+    rows = [(1, short), (2, long), (3, "x" * 5000), (4, "x" * 4999 + "y"), (5, "x" * 5000)]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: 1, 2: 1, 3: 3, 4: 4, 5: 3}
+
+
+def test_windows_close_one_by_one_at_the_limit():
+    windows, closed = packing.Windows(100, 0, most_open=5), []
+    for i in range(200):
+        rows = list(windows.add(i, bytes(4 * (51 + i % 40))))
+        closed.append(len({r[5] for r in rows}))
+        assert windows.counts.sum() < 5
+    assert max(closed) <= 1 and sum(closed) > 50
+
+
 def near_sets(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -214,6 +232,8 @@ def test_classifiers_on_held_out_documents(spark):
     model = language.fit_languages(known)
     assert all(r.lang_pred == ("uu" if r.doc_id % 2 else "vv") for r in language.identify_languages(rest, model).collect())
     assert {r.doc_id: r.lang_pred for r in language.identify_languages(odd, model).collect()}[1] == "und"
+    signs = spark.createDataFrame([(1, "² ½ ٣ _"), (2, "²ª"), (3, "")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred == "und" for r in language.identify_languages(signs, model).collect()} == {1: True, 2: False, 3: True}
     model = toxicity.fit_toxicity(known, known.select("doc_id", F.col("toxic").alias("label")))
     assert np.mean([(r.score > 0.5) == (r.doc_id % 5 == 0) for r in toxicity.score_toxicity(rest, model).collect()]) > 0.95
     assert toxicity.drop_toxic(odd, model).columns == odd.columns
