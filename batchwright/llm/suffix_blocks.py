@@ -22,6 +22,7 @@ from hashlib import md5
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,14 +91,18 @@ def _cuts(parts: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(parts[a]), slice(a, b)
 
 
-def _planes(keys: np.ndarray) -> bytes:
-    """Sorted keys with all first bytes together, then all second ones: the high ones hardly change and compress well."""
-    return keys.view(np.uint8).reshape(len(keys), -1).T.tobytes()
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them: their low bytes as they are, their mostly small high bytes compressed."""
+    planes = np.diff(keys, prepend=keys.dtype.type(0)).view(np.uint8).reshape(len(keys), -1).T
+    low = len(planes) * 5 // 8
+    return planes[:low].tobytes() + pa.compress(planes[low:].tobytes(), "zstd", asbytes=True) + len(keys).to_bytes(4, "little")
 
 
-def _keys(planes: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(packed[-4:], "little"), np.dtype(kind).itemsize
+    low = size * 5 // 8 * n
+    planes = packed[:low] + pa.decompress(packed[low:-4], size * n - low, "zstd", asbytes=True)
+    return np.cumsum(np.frombuffer(planes, np.uint8).reshape(size, n).T.copy().view(kind).ravel(), dtype=kind)
 
 
 def _encoded(text: str | None) -> bytes:
@@ -126,14 +131,14 @@ def _tied_samples(blocks: DataFrame, buckets: int, length: int) -> DataFrame:
                 texts = Texts([_encoded(t) for t in rows["text"]])
                 keys = np.sort(string_hashes(texts.data, texts.cover(length), length))
                 keys = keys[np.r_[True, True, keys[2:] != keys[:-2]][:len(keys)]]  # twice tells as much as more often
-                found = [(block, part, _planes(np.sort(keys[cut].astype(np.uint32)))) for part, cut in _cuts(_parts(keys, buckets))]
+                found = [(block, part, _packed(np.sort(keys[cut].astype(np.uint32)))) for part, cut in _cuts(_parts(keys, buckets))]
                 yield pd.DataFrame(found, columns=["block", "part", "keys"])
 
     def tied(rows: pd.DataFrame) -> pd.DataFrame:
-        each = [_keys(k, np.uint32) for k in rows["keys"]]
-        values, counts = np.unique(np.concatenate(each), return_counts=True)
-        values = values[counts > 1]
-        replies = [np.unique(k[np.isin(k, values)]) for k in each]
+        each = [_unpacked(k, np.uint32) for k in rows["keys"]]
+        _, which, counts = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
+        shared = np.split(counts[which] > 1, np.cumsum([len(k) for k in each])[:-1])
+        replies = [np.unique(k[s]) for k, s in zip(each, shared)]
         return pd.DataFrame({"block": rows["block"], "kind": SAMPLES, "part": rows["part"],
                              "keys": [r.tobytes() for r in replies]})[[len(r) > 0 for r in replies]]
 
@@ -152,7 +157,7 @@ def _copies(blocks: DataFrame, length: int) -> DataFrame:
 def _earlier(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one bucket of sorted suffixes: which ones of each block an earlier block holds too."""
     rows = rows.sort_values("block", key=lambda b: b.where(b >= 0, np.iinfo(np.int64).max), kind="stable")
-    each = [_keys(k, np.uint64) for k in rows["keys"]]
+    each = [_unpacked(k, np.uint64) for k in rows["keys"]]
     sizes, keys = [len(k) for k in each], np.concatenate(each)
     order = np.argsort(keys, kind="stable")
     first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
@@ -203,7 +208,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def suffixes(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         keys = np.unique(_Block(rows, known, length, buckets).keys)
-        found = [(rows["block"].iloc[0], part, _planes(keys[cut])) for part, cut in _cuts(_parts(keys, buckets))] if len(keys) else []
+        found = [(rows["block"].iloc[0], part, _packed(keys[cut])) for part, cut in _cuts(_parts(keys, buckets))] if len(keys) else []
         return pd.DataFrame(found, columns=["block", "part", "keys"])
 
     def cut(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
