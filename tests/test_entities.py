@@ -73,11 +73,22 @@ def test_late_arrivals_against_running_max(spark, small_dir):
 
 def test_imputation_holdout_accuracy(spark, mid_dir):
     products = read_table(spark, mid_dir, "products")
-    assert entities.holdout_accuracy(products) >= 0.95
+    assert all(entities.holdout_accuracy(products, fold=fold) >= 0.95 for fold in range(5))
     out = entities.impute_sub_category(products).collect()
-    placeholders = entities.sub_category_labels(products).where("is_placeholder").count()
-    assert len(out) == placeholders
-    assert all(r.sub_category is not None for r in out)
+    assert len(out) == entities.described_products(products).where("name IS NULL").count() > 0
+    assert {r.sub_category for r in out} <= set(entities.SUB_CATEGORIES)
+
+
+def test_sub_categories_are_read_in_any_spacing(spark, small_dir):
+    # Made-up spellings; the last three have no label and get a prediction.
+    names = ["\t dresses\u00a0", "SHOES", "Coats  and\tjackets", "n/a", "Dressses", None]
+    described = read_table(spark, small_dir, "products").limit(1).drop("sub_category")
+    products = described.crossJoin(spark.createDataFrame([(n,) for n in names], "sub_category string"))
+    found = [r.name for r in entities.described_products(products).select("name").collect()]
+    assert sorted(n for n in found if n) == ["Coats and Jackets", "Dresses", "Shoes"]
+    assert len([r for r in entities.impute_sub_category(products).collect() if r.sub_category in found]) == 3
+    unknown = entities.impute_sub_category(products.where("sub_category = 'n/a'")).collect()
+    assert [r.sub_category for r in unknown] == [None]
 
 
 def test_anomaly_scores_cover_every_line(spark, small_dir):
