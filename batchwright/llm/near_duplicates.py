@@ -257,7 +257,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` with one document, that of the smallest ``doc_id``, for each group of near duplicates; columns as they are."""
-    groups = near_duplicate_groups(docs, size, percent)
-    repeated = stored(groups.where("not kept").select("doc_id").distinct(), "repeated-documents")
-    return docs.join(repeated, "doc_id", "left_anti")
+    """``docs`` with one document, that of the smallest ``doc_id``, for each group of near duplicates; columns as they are.
+
+    Of rows that share a ``doc_id`` one stays; all rows without one stay.
+    """
+    ids = near_duplicate_groups(docs, size, percent).where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    changed = stored(ids.where("not kept or rows > 1"), "repeated-documents")
+    again = docs.join(changed.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(changed.select("doc_id"), "doc_id", "left_anti").unionByName(again)

@@ -99,7 +99,7 @@ def remove_repeated_spans(docs: DataFrame, least_units: int = 2, least_words: in
 
     A span has at least so many of these units and words; its first occurrence is that of the smallest ``doc_id``,
     then the earliest in the text. The columns stay as they are, and ``removed`` (an array of the texts taken
-    out) follows. Null texts stay null, a copy of a whole document becomes empty, rows without ``doc_id`` stay
+    out) follows, in place of an earlier column of that name. Null texts stay null, a copy of a whole document becomes empty, rows without ``doc_id`` stay
     as they are, rows that share one are treated alike, and an empty table stays empty.
     """
 
@@ -140,5 +140,5 @@ def remove_repeated_spans(docs: DataFrame, least_units: int = 2, least_words: in
     joined = rows.join(covered, rows["doc.doc_id"] == covered["doc_id"], "left")
     result = joined.select("doc", F.when(F.col("covered").isNotNull(), cut(F.col("doc.text"), F.col("covered"))).alias("cut"))
     text = F.when(F.col("cut").isNotNull(), F.col("cut.text")).otherwise(F.col("doc.text"))
-    return result.select(*[text.alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns],
+    return result.select(*[text.alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns if c != "removed"],
                          F.coalesce("cut.removed", F.array().cast("array<string>")).alias("removed"))

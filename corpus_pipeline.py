@@ -24,8 +24,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without licences, notices and other lines that recur across them."""
+    """Documents without licences, notices and other lines that recur across them; ``n_chars`` follows where there is one."""
     lines = line_templates.drop_recurring_lines(docs)
+    if "n_chars" not in docs.columns:
+        return lines
     return lines.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
