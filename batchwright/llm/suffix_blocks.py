@@ -119,7 +119,7 @@ def _blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range", handleInvalid="keep").transform(rows)
     without = -1 - F.pmod(F.xxhash64("text"), F.lit(n))
     return ranged.select("doc_id", "text", F.when(F.col("doc_id").isNull(), without)
-                         .otherwise(F.col("range").cast("long")).alias("block")), 4 * n
+                         .otherwise(F.col("range").cast("long")).alias("block")), n  # as many buckets as blocks: smaller ones would pack less tightly
 
 
 def _tied_samples(blocks: DataFrame, buckets: int, length: int) -> DataFrame:
