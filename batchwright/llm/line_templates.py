@@ -4,8 +4,8 @@ Templates come from a tree of fixed depth: a line's path is its number of tokens
 leading tokens, where tokens with a digit count as variable. The node at the end of a
 path generalises its lines: a place where no token holds a majority is a variable field.
 A line follows its node's template if it has most of its fixed tokens. The lines that do
-not are divided by the most frequent token that each has and the others lack, and every
-part finds its own template in the same way. Lines of templates
+not are divided by the rarest token of each that still recurs, which is mostly a word of its
+own template and not one of the node's other lines, and every part finds its own template in the same way. Lines of templates
 that many documents have are dropped. Documents that are copies or near copies of each other
 count as one here, as their lines recur with the whole text, which is a matter for document
 deduplication.
@@ -24,6 +24,7 @@ from batchwright.operators.graph import connected_components
 VARIABLE = "<*>"
 SKETCH = 64  # hashes kept of a text
 KEYS = 16  # of them, for finding texts to compare
+MARKS = 1 << 19  # words of 64 bits that mark ids; over so many documents that all bits are set, no text is set aside
 
 
 def _masked(line: Column) -> Column:
@@ -82,7 +83,7 @@ def _divided(lines: DataFrame, least: int) -> DataFrame:
     # A part in fewer documents cannot hold a template that recurs, and a token of all lines divides nothing.
     parting = counts.where(F.col("having") >= least).join(every, "node").where("having < every")
     chosen = tokens.drop("docs").join(parting, ["node", "at", "token"]).groupBy("node", "form").agg(
-        F.max(F.struct("having", F.negative("at").alias("before"), F.xxhash64("token").alias("token"))).alias("part"))
+        F.min(F.struct("having", "at", F.xxhash64("token").alias("token"))).alias("part"))
     parts = lines.join(chosen, ["node", "form"]).select(F.xxhash64("node", "part").alias("node"), "form", "docs", "line")
     large = parts.groupBy("node").agg(F.sum("docs").alias("every")).where(F.col("every") >= least)
     return stored(parts.join(large, "node", "left_semi"), "line-parts")
@@ -96,12 +97,24 @@ def _sketch(text: Column) -> Column:
     return F.slice(F.array_distinct(F.slice(F.sort_array(hashes), 1, 4 * SKETCH)), 1, SKETCH)
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_marked``, false only for documents that are not in ``ids``.
+
+    Each id sets one of a fixed number of bits, so what is broadcast does not grow with the table.
+    """
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("_word")
+    bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 58).cast("int")
+    words = ids.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    rows = docs.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return rows.withColumn("_marked", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_word", "_bits")
+
+
 def distinct_texts(docs: DataFrame, chosen: DataFrame, alike: float = 0.7) -> DataFrame:
     """(doc_id, original): a number for each of the ``chosen`` ids that copies and near copies of a text share.
 
     Texts are near copies if about the share ``alike`` of all their five-word sequences is in both, or if others link them.
     """
-    marked = docs.select("doc_id", _sketch(F.col("text")).alias("sketch")).join(chosen, "doc_id", "left_semi")
+    marked = _marked(docs, chosen).where("_marked").select("doc_id", _sketch(F.col("text")).alias("sketch")).join(chosen, "doc_id", "left_semi")
     marked = stored(marked.withColumn("copy", F.xxhash64("sketch")), "text-sketches")
     texts = stored(marked.groupBy("copy").agg(F.first("sketch").alias("sketch")), "distinct-sketches")
     keys = texts.select("copy", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
@@ -128,11 +141,15 @@ def drop_recurring_lines(docs: DataFrame, least: int = 10) -> DataFrame:
     forms = stored(recurring_forms(known, lines, least).select("form", F.xxhash64("template").alias("template")).distinct(), "recurring-forms")
     found = stored(lines.join(forms, "form").select("doc_id", "place", "template"), "recurring-lines")
     shared = found.groupBy("doc_id", "template").agg(F.lit(1).alias("one"))
-    texts = shared.join(distinct_texts(known, found.select("doc_id").distinct()), "doc_id")
+    chosen = stored(found.select("doc_id").distinct(), "recurring-documents")
+    texts = shared.join(distinct_texts(known, chosen), "doc_id")
     kept = texts.groupBy("template", "original").agg(F.lit(1).alias("one")).groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= least)
-    places = found.join(stored(kept, "recurring-templates"), "template", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    joined = rows.join(places, rows["doc.doc_id"] == places["doc_id"], "left")
+    places = stored(found.join(stored(kept, "recurring-templates"), "template", "left_semi").groupBy("doc_id").agg(
+        F.collect_set("place").alias("places")), "recurring-places")
+    rows = _marked(docs.select("doc_id", F.struct("*").alias("doc")), places).drop("doc_id")
+    # Sorted at every size: a small trial then shows what a large table needs.
+    joined = rows.where("_marked").join(places.hint("merge"), rows["doc.doc_id"] == places["doc_id"], "left")
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
     text = F.when(F.col("places").isNotNull(), left).otherwise(F.col("doc.text"))
-    return joined.select(*[text.alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
+    changed = joined.select(*[text.alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
+    return changed.unionByName(rows.where("not _marked").select("doc.*"))
