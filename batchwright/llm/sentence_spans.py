@@ -19,7 +19,7 @@ from itertools import accumulate
 from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwright.llm.storage import stored
@@ -110,13 +110,18 @@ def remove_repeated_spans(docs: DataFrame, least_units: int = 2, least_words: in
                 ends: dict[int, int] = {}
                 # A span that overlaps its own first occurrence belongs to it.
                 rows += [(doc, span, first, last, first > ends.setdefault(span, last)) for span, first, last in spans(text, least_units, least_words)]
-            yield pd.DataFrame(rows, columns=["doc_id", "span", "first", "last", "again"]).astype(
-                {"doc_id": "int64", "span": "int64", "first": "int64", "last": "int64", "again": "bool"})
+            found = pd.DataFrame(rows, columns=["doc_id", "span", "first", "last", "again"]).astype(
+                {"doc_id": "int64", "span": "int64", "first": "int32", "last": "int32", "again": "bool"})
+            # Of documents that come together only the first can hold a span's first occurrence. What is known
+            # to be a later one is spread by document, so that a span of many documents meets in few rows.
+            found["again"] |= found["doc_id"] != found.groupby("span")["doc_id"].transform("min")
+            found["span"] = found["span"].where(~found["again"], found["doc_id"])
+            yield found
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    found = stored(texts.mapInPandas(find, "doc_id long, span long, first long, last long, again boolean"), "sentence-spans")
-    repeated = found.groupBy("span").agg(F.count("*").alias("n"), F.min("doc_id").alias("kept")).where("n > 1")
-    later = found.join(repeated, "span").where("again or doc_id != kept")
+    found = texts.mapInPandas(find, "doc_id long, span long, first int, last int, again boolean")
+    kept = F.min(F.when(~F.col("again"), F.col("doc_id"))).over(Window.partitionBy("span"))
+    later = found.withColumn("kept", kept).where("again or doc_id != kept")
     covered = stored(later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("covered")), "covered-units")
 
     @F.pandas_udf("struct<text:string,removed:array<string>>")

@@ -153,6 +153,18 @@ def test_templates_that_begin_alike_are_told_apart(spark):
     assert left == {i: text.split("\n")[0] for i, text in rows}
 
 
+def test_notices_are_found_among_other_lines_of_their_node(spark):
+    # Made-up notices: half of them share their field's word with a hundred other lines that begin alike.
+    def name(i):
+        return "name" + SYLLABLES[i % 12] + SYLLABLES[i // 12 % 12]
+
+    rows = [(i, f"{prose(i, 60)}\nThis page was {'made' if i < 6 else name(i)} for members of the club") for i in range(12)]
+    rows += [(100 + i, f"{prose(i + 20, 60)}\nThis page was made {' '.join(name(i + 29 * k) + 'abcde'[k] + name(i * 7) for k in range(5))}")
+             for i in range(100)]
+    left = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {i: text.split("\n")[0] if i < 12 else text for i, text in rows}
+
+
 def test_repeated_passages_stay_once(spark):
     passage = prose(77, 63)
     rows = [(10 + i, f"{prose(i, 36)} {passage} {prose(i + 50, 36)}", "s", "") for i in range(4)]
@@ -179,6 +191,26 @@ def test_copies_lose_their_short_last_sentences(spark):
     assert found == {1: texts[0], 2: "", 11: texts[1], 12: ""}
 
 
+@pytest.mark.parametrize("together", [3, 10000])
+def test_repeated_spans_equal_brute_force(spark, together):
+    rows = [(i, " ".join(prose(i * 7 % 11 + k, 13) for k in range(i % 5 + 1)) + f" {prose(i % 3, 9)}") for i in range(60)]
+    rows += [(7, rows[7][1]), (60, None), (61, ""), (None, rows[3][1])]
+    first, gone = {}, {}
+    for doc, text in sorted((r for r in rows[:60]), key=lambda r: r[0]):
+        for span, a, b in sentence_spans.spans(text, 2, 12):
+            if first.setdefault(span, (doc, b)) < (doc, a) or first[span][0] != doc:
+                gone.setdefault(doc, set()).update(range(a, b + 1))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", together)
+    try:
+        found = sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len(rows) and len(gone) > 30
+    for doc, text in rows[:60]:
+        removed = [text[a:b] for i, (a, b) in enumerate(sentence_spans.units(text)) if i in gone.get(doc, ())]
+        assert all(r.removed == removed for r in found if r.doc_id == doc)
+
+
 def test_fingerprints_follow_edits(spark):
     rows = [(i * 3000, prose(i, 200), "s", "") for i in range(8)] + [(None, None, None, None), (50000, prose(0, 200), "s", "")]
     found = {r.doc_id: r for r in order_minhash.edit_fingerprints(spark.createDataFrame(rows, DOCS)).collect()}
