@@ -11,7 +11,7 @@ from batchwright import sql
 from batchwright.contracts import Batch
 from batchwright.operators import cleaning
 from batchwright.operators.spread import heavy_values, spread_lookup
-from batchwright.plans import baskets, forecast, headers, mart
+from batchwright.plans import baskets, forecast, headers, mart, retention, value_drift
 from batchwright.plans.integrity import drop_exact_duplicates_job
 from batchwright.plans.sales import counted_lines
 from batchwright.retail.contracts import CONTRACTS
@@ -37,6 +37,32 @@ def test_customer_lifetime_value(spark, request, folder):
     assert_same(mart.customer_lifetime_value_job(spark, folder), duck(folder), sql.statement("plans", "customer_lifetime_value"))
 
 
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_customer_retention(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    transactions = read_table(spark, folder, "transactions")
+    found = retention.customer_retention(transactions.union(transactions.limit(50)))
+    assert_same(found, duck(folder), sql.statement("plans", "customer_retention"))
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_value_drift(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    transactions = read_table(spark, folder, "transactions")
+    assert_same(value_drift.value_drift(transactions.union(transactions)), duck(folder), sql.statement("plans", "value_drift_report"))
+
+
+def test_value_drift_of_odd_values(spark):
+    # Made-up prices: all values change, NaN and infinity stay the greatest, a month is missing, and one has no colour.
+    months = [dt.datetime(2024, 1, 5), dt.datetime(2024, 3, 5), dt.datetime(2024, 4, 5)]
+    rows = [(months[0], p, "red") for p in (1.0, 2.0)] + [(months[1], p, None) for p in (float("nan"), float("inf"), 900.0, None)]
+    rows += [(months[2], p, "red") for p in (float("nan"), -900.0)] + [(None, 5.0, "blue")]
+    found = value_drift.value_drift(spark.createDataFrame(rows, "date timestamp, price double, color string"), ["color"], ["price"])
+    assert {tuple(r) for r in found.collect()} == {
+        ("2024-03", "price", 0.0, 0.25, 1.0), ("2024-03", "color", 0.0, 1.0, None),
+        ("2024-04", "price", 0.25, 0.0, 0.5), ("2024-04", "color", 1.0, 0.0, None)}
+
+
 def test_forecast_beats_the_flat_one_and_sees_no_later_line(spark, mid_dir):
     transactions = read_table(spark, mid_dir, "transactions")
     lines = counted_lines(transactions).groupBy("store_id", F.to_date("date").alias("day")).count().collect()
