@@ -147,8 +147,7 @@ def drop_recurring_lines(docs: DataFrame, least: int = 10) -> DataFrame:
     places = stored(found.join(stored(kept, "recurring-templates"), "template", "left_semi").groupBy("doc_id").agg(
         F.collect_set("place").alias("places")), "recurring-places")
     rows = _marked(docs.select("doc_id", F.struct("*").alias("doc")), places).drop("doc_id")
-    # Sorted at every size: a small trial then shows what a large table needs.
-    joined = rows.where("_marked").join(places.hint("merge"), rows["doc.doc_id"] == places["doc_id"], "left")
+    joined = rows.where("_marked").join(places, rows["doc.doc_id"] == places["doc_id"], "left")
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")
     text = F.when(F.col("places").isNotNull(), left).otherwise(F.col("doc.text"))
     changed = joined.select(*[text.alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
