@@ -11,7 +11,7 @@ from batchwright import sql
 from batchwright.contracts import Batch
 from batchwright.operators import cleaning
 from batchwright.operators.spread import heavy_values, spread_lookup
-from batchwright.plans import baskets, forecast, headers, mart, retention, value_drift
+from batchwright.plans import baskets, forecast, headers, mart, retention, uplift, value_drift
 from batchwright.plans.integrity import drop_exact_duplicates_job
 from batchwright.plans.sales import counted_lines
 from batchwright.retail.contracts import CONTRACTS
@@ -45,6 +45,28 @@ def test_customer_retention(spark, request, folder):
     assert_same(found, duck(folder), sql.statement("plans", "customer_retention"))
 
 
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_campaign_uplift(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    transactions, products, discounts = [read_table(spark, folder, name) for name in ("transactions", "products", "discounts")]
+    found = uplift.campaign_uplift(transactions.union(transactions.limit(50)), products.union(products), discounts.union(discounts))
+    assert_same(found, duck(folder), sql.statement("plans", "campaign_uplift"))
+
+
+def test_campaign_uplift_of_known_sales(spark):
+    # Made-up sales: two units a day, then five a day during a campaign of two days; the last campaign outlasts the sales.
+    day = lambda n: dt.date(2024, 3, n)
+    sales = [(7, " Sale", 2 if n < 5 else 5, dt.datetime(2024, 3, n, 12), n) for n in range(1, 8)] + [(8, "refund", -9, dt.datetime(2024, 3, 5), 0)]
+    transactions = spark.createDataFrame(sales, "product_id long, transaction_type string, quantity int, date timestamp, line int")
+    products = spark.createDataFrame([(7, "Men ", "shoes"), (7, "Kids", None)], "product_id long, category string, sub_category string")
+    campaigns = [(day(5), day(6), "men", "Shoes"), (day(5), day(6), None, None), (day(5), day(6), "Kids", None), (day(6), day(5), None, None),
+                 (day(7), day(8), None, None), (None, day(5), None, None)]
+    discounts = spark.createDataFrame(campaigns, "start date, end date, category string, sub_category string")
+    found = {(r.start.day, r.category): (r.window_days, r.units_during, r.units_before, r.uplift)
+             for r in uplift.campaign_uplift(transactions, products, discounts).collect()}
+    assert found == {(5, "men"): (2, 10, 4, 2.5), (5, None): (2, 10, 4, 2.5), (5, "Kids"): (2, 0, 0, None), (7, None): (2, 5, 10, None)}
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_value_drift(spark, request, folder):
     folder = request.getfixturevalue(folder)
