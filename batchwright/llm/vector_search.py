@@ -1,15 +1,18 @@
 """Exact largest inner products by dual-tree search of cover trees.
 
-Rows are dealt to blocks by a hash. For every block of queries and block of data one
-task builds a cover tree over each and walks both together: a pair of nodes is left out
-if their centres and covering radii show that no product in it can reach the worst of
-the best scores found so far for the group of queries. The best of all blocks are then
-merged. Blocks have a bounded size, so a task's memory does not grow with the tables.
+Queries and data are indexed together, at two levels. Above, a bounded number of pivots
+divides both into groups of near vectors with a centre and a covering radius. Every group of
+queries first meets the data that promise most; after that it only meets groups of data whose
+radius lets them beat the worst of its queries' best scores. Below, one task builds a cover
+tree over each side of such a meeting and walks both together, leaving out pairs of nodes by the
+same rule. The best of all meetings are then merged. Large groups are split into blocks of
+bounded size, so a task's memory does not grow with the tables.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -17,7 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchwright.llm.storage import stored
+
 LEAF = 64
+PIVOTS = 256  # groups of near vectors, at most, on either side
 
 
 @dataclass
@@ -56,11 +62,20 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
     return node
 
 
+def largest_product(a: np.ndarray, a_radius: float, b: np.ndarray, b_radius: float) -> float:
+    """No product of a point within ``a_radius`` of ``a`` and one within ``b_radius`` of ``b`` is larger."""
+    product = float(a @ b) + b_radius * float(np.sqrt(a @ a)) + a_radius * (float(np.sqrt(b @ b)) + b_radius)
+    return product + 1e-6 * abs(product) + 1e-3
+
+
 class TopProducts:
-    """The best ``k`` data rows of every query: largest product first, then smallest id."""
+    """The best ``k`` data rows of every query: largest product first, then smallest id.
+
+    Rows whose product is below the query's value in ``least`` are left out.
+    """
 
-    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int):
-        self.queries, self.query_ids, self.data, self.ids, self.k = queries, query_ids, data, ids, k
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int, least: np.ndarray):
+        self.queries, self.query_ids, self.data, self.ids, self.k, self.least = queries, query_ids, data, ids, k, least
         # Products of whole numbers below 2**53 are exact in floating point, where they are fastest.
         largest = float(np.abs(queries).max(initial=0)) * float(np.abs(data).max(initial=0)) * queries.shape[1]
         self.kind = np.float64 if largest < 2 ** 53 else np.int64
@@ -68,8 +83,8 @@ class TopProducts:
 
     def search(self, group: Node, node: Node) -> None:
         """Walk all pairs below ``group`` and ``node`` that may still matter, most promising first."""
-        order = 0
-        heap = [(-self._bound(group, node), order, group, node)]
+        order, group.worst = 0, float(self.least[group.rows].min())
+        heap = [(-largest_product(group.centre, group.radius, node.centre, node.radius), order, group, node)]
         while heap:
             bound, _, group, node = heapq.heappop(heap)
             if -bound < group.worst:
@@ -80,30 +95,26 @@ class TopProducts:
             split_group = group.children and (not node.children or group.radius > node.radius)
             for a, b in ([(c, node) for c in group.children] if split_group else [(group, c) for c in node.children]):
                 if split_group:
-                    a.worst = max(a.worst, group.worst)
-                bound = self._bound(a, b)
+                    a.worst = max(a.worst, group.worst, float(self.least[a.rows].min()))
+                bound = largest_product(a.centre, a.radius, b.centre, b.radius)
                 if bound >= a.worst:
                     order += 1
                     heapq.heappush(heap, (-bound, order, a, b))
 
-    def _bound(self, a: Node, b: Node) -> float:
-        """No product of a point of ``a`` and one of ``b`` is larger."""
-        product = float(a.centre @ b.centre) + b.radius * float(np.sqrt(a.centre @ a.centre)) + a.radius * (
-            float(np.sqrt(b.centre @ b.centre)) + b.radius)
-        return product + 1e-6 * abs(product) + 1e-3
-
     def _compare(self, group: Node, node: Node) -> None:
         scores = self.queries[group.rows].astype(self.kind) @ self.data[node.rows].astype(self.kind).T
         ids = self.ids[node.rows]
         for q, row in zip(group.rows, scores):
-            best = self.best[q]
-            may = np.flatnonzero(row >= best[-1][0] if len(best) == self.k else np.full(len(row), True))
-            may = may[ids[may] != self.query_ids[q]]
+            may = np.flatnonzero((row >= self._worst(q)) & (ids != self.query_ids[q]))
             if len(may):
                 may = may[np.lexsort((ids[may], -row[may]))][:self.k]
-                self.best[q] = sorted(best + [(int(row[i]), int(ids[i])) for i in may], key=lambda x: (-x[0], x[1]))[:self.k]
-        if all(len(self.best[q]) == self.k for q in group.rows):
-            group.worst = float(min(self.best[q][-1][0] for q in group.rows))
+                self.best[q] = sorted(self.best[q] + [(int(row[i]), int(ids[i])) for i in may], key=lambda x: (-x[0], x[1]))[:self.k]
+        group.worst = min(self._worst(q) for q in group.rows)
+
+    def _worst(self, q: int) -> float:
+        """What a product must reach to be among the best of query ``q``."""
+        best = self.best[q]
+        return max(self.least[q], best[-1][0]) if len(best) == self.k else self.least[q]
 
 
 def whole_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
@@ -115,40 +126,108 @@ def whole_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: in
     return doubles.where(usable).select("id", F.transform("vector", lambda v: F.floor(v * scale)).alias("vector"))
 
 
-def top_inner_products(rows: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
-                       scale: int = 256, data_block: int = 16384, query_block: int = 2048) -> DataFrame:
-    """(query_id, rank, vec_id, score): for each query row the ``k`` other rows of largest inner product.
+def _matrix(vectors: pd.Series | list, width: int = 0) -> np.ndarray:
+    """Vectors as rows of one matrix, the shorter ones ended by zeros."""
+    width = max([width, *map(len, vectors)])
+    return np.array([np.pad(np.asarray(v, np.int64), (0, width - len(v))) for v in vectors]).reshape(len(vectors), width)
 
-    Vectors are multiplied by ``scale`` and rounded down first, and scores are exact whole
-    numbers (of 64 bits). Ties go to the smaller id. Rows with a null id, a null vector or a
-    null or non-finite component take no part, and vectors of unequal length are compared
-    as if the shorter ended in zeros. Rows that repeat an id are each a candidate, but for that id's
-    own query, which is asked once for each of its distinct vectors. With fewer than ``k`` candidates
-    all are returned; without queries there are no rows.
-    """
-    vectors = whole_vectors(rows, id_column, vector_column, scale)
-    queries = whole_vectors(rows.where(is_query), id_column, vector_column, scale).distinct()
-    n, asked = vectors.count(), queries.count()
-    data_blocks, query_blocks = max(1, -(-n // data_block)), max(1, -(-asked // query_block))
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+def _far_apart(points: np.ndarray, n: int) -> np.ndarray:
+    """Up to ``n`` distinct points, each the farthest from those before it."""
+    chosen, away = [0], ((points - points[0]) ** 2).sum(axis=1)
+    while len(chosen) < n and away.max() > 0:
+        chosen.append(int(away.argmax()))
+        away = np.minimum(away, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+    return points[chosen]
+
 
-    data = vectors.select("id", "vector", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(data_blocks)).alias("d"), every(query_blocks).alias("q"))
-    asking = queries.select("id", "vector", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(query_blocks)).alias("q"), every(data_blocks).alias("d"))
+class Groups:
+    """Rows of ``id`` and ``vector`` divided by the nearest of a bounded number of pivots.
+
+    ``rows`` has the columns ``group`` and ``row``, a number that deals a group's rows evenly into its ``blocks``.
+    """
+
+    def __init__(self, vectors: DataFrame, block: int):
+        n = min(PIVOTS, -(-vectors.count() // block))
+        sample = vectors.orderBy(F.xxhash64("id"), "id", "vector").limit(8 * n).collect() if n else []
+        self.pivots = _far_apart(_matrix([r["vector"] for r in sample]), n) if sample else np.zeros((1, 1), np.int64)
+        pivots = self.pivots
+
+        def nearest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for part in parts:
+                own = _matrix(part["vector"], pivots.shape[1]).astype(float)
+                centres = np.pad(pivots, ((0, 0), (0, own.shape[1] - pivots.shape[1]))).astype(float)
+                group = ((centres ** 2).sum(axis=1) - 2 * own @ centres.T).argmin(axis=1)
+                yield part.assign(group=group, away=np.sqrt(((own - centres[group]) ** 2).sum(axis=1)))
+
+        placed = vectors.mapInPandas(nearest, "id long, vector array<long>, group long, away double")
+        self.rows = stored(placed.withColumn("row", F.monotonically_increasing_id()), "grouped-vectors")
+        sizes = self.rows.groupBy("group").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()
+        self.blocks = {r["group"]: -(-r["n"] // block) for r in sizes}
+        self.radius = {r["group"]: r["radius"] * (1 + 1e-9) for r in sizes}
+
+    def largest_product(self, group: int, other: Groups, its: int) -> float:
+        a, b = _matrix([self.pivots[group], other.pivots[its]]).astype(float)
+        return largest_product(a, self.radius[group], b, other.radius[its])
+
+
+def _meetings(asked: Groups, given: Groups, pairs: list[tuple[int, int, int, int]], least: DataFrame | None, k: int) -> DataFrame:
+    """(query_id, score, vec_id): the best of every meeting in ``pairs`` (group of queries, group of data, its first block, its last block)."""
+    met = [(q, d, asked.blocks[q], given.blocks[d], first, last) for q, d, first, last in pairs]
+
+    def meeting(side: Groups, name: str) -> DataFrame:
+        table = side.rows.sparkSession.createDataFrame(met, "q long, d long, q_blocks long, d_blocks long, first long, last long")
+        return side.rows.withColumnRenamed("group", name).join(F.broadcast(table), name)  # at most the square of PIVOTS rows
+
+    data = meeting(given, "d").withColumn("j", F.pmod("row", "d_blocks")).where("j BETWEEN first AND last").select(
+        "id", "vector", "q", "d", "j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("q_blocks") - 1)).alias("i"))
+    queries = meeting(asked, "q")
+    queries = queries.withColumn("least", F.lit(None).cast("long")) if least is None else queries.join(least, "id", "left")
+    queries = queries.select(
+        "id", "vector", "least", "q", "d", F.explode(F.sequence("first", "last")).alias("j"), F.pmod("row", "q_blocks").alias("i"))
 
     def search(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(given):
-            width = max(asked["vector"].map(len).max(), given["vector"].map(len).max())
-            pad = lambda column: np.array([np.pad(np.asarray(v, np.int64), (0, width - len(v))) for v in column])
-            x, y = pad(asked["vector"]), pad(given["vector"])
-            top = TopProducts(x, asked["id"].to_numpy(), y, given["id"].to_numpy(), k)
+            x = _matrix(asked["vector"], given["vector"].map(len).max())
+            y = _matrix(given["vector"], x.shape[1])
+            least = np.nextafter(asked["least"].astype(float).fillna(-np.inf).to_numpy(), -np.inf)  # never above the whole number
+            top = TopProducts(x, asked["id"].to_numpy(), y, given["id"].to_numpy(), k, least)
             top.search(cover_tree(x.astype(float)), cover_tree(y.astype(float)))
             found = [(q, score, other) for q, best in zip(asked["id"], top.best) for score, other in best]
         return pd.DataFrame(found, columns=["query_id", "score", "vec_id"]).astype("int64")
 
-    each = asking.groupBy("q", "d").cogroup(data.groupBy("q", "d")).applyInPandas(search, "query_id long, score long, vec_id long")
+    keys = ["q", "d", "i", "j"]
+    return queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInPandas(search, "query_id long, score long, vec_id long")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     by = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (each.withColumn("rank", F.row_number().over(by)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return found.withColumn("rank", F.row_number().over(by)).where(F.col("rank") <= k)
+
+
+def top_inner_products(rows: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
+                       scale: int = 256, data_block: int = 16384, query_block: int = 2048) -> DataFrame:
+    """(query_id, rank, vec_id, score): for each query row the ``k`` other rows of largest inner product.
+
+    Vectors are multiplied by ``scale`` and rounded down first, and scores are exact whole
+    numbers (of 64 bits). Ties go to the smaller id. Rows with a null id, a null vector or a
+    null or non-finite component take no part, and vectors of unequal length are compared
+    as if the shorter ended in zeros. Rows that repeat an id are each a candidate, but for that id's
+    own query, which is asked once for each of its distinct vectors. With fewer than ``k`` candidates
+    all are returned; without queries there are no rows.
+    """
+    given = Groups(whole_vectors(rows, id_column, vector_column, scale), data_block)
+    asked = Groups(whole_vectors(rows.where(is_query), id_column, vector_column, scale).distinct(), query_block)
+    bounds = {q: {d: asked.largest_product(q, given, d) for d in given.blocks} for q in asked.blocks}
+    promising = {q: max(of, key=of.get) for q, of in bounds.items()}
+    first = stored(_ranked(_meetings(asked, given, [(q, d, 0, 0) for q, d in promising.items()], None, k), k), "first-products")
+
+    least = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    worst = asked.rows.join(least, "id", "left").groupBy("group").agg(
+        F.when(F.count("*") == F.count("least"), F.min("least")).alias("least")).where("least IS NOT NULL")
+    worst = {r["group"]: r["least"] for r in worst.collect()}
+    pairs = [(q, d, int(d == promising[q]), given.blocks[d] - 1) for q, of in bounds.items() for d, bound in of.items()
+             if bound >= worst.get(q, -np.inf)]
+    others = _meetings(asked, given, [p for p in pairs if p[2] <= p[3]], least, k)
+    return _ranked(first.drop("rank").unionByName(others), k).select("query_id", "rank", "vec_id", "score")

@@ -226,17 +226,40 @@ def test_fingerprints_follow_edits(spark):
     assert spark.range(1).select(near).first()[0] < 0.9  # the same words in another order
 
 
+def best_products(rows, k=5):
+    whole = {i: np.floor(256 * np.array(v)) for i, v in rows if v and None not in v and np.isfinite(np.array(v, float)).all()}
+    return {(q, n + 1, i, -s) for q in whole if q % 50 == 0
+            for n, (s, i) in enumerate(sorted((-int(whole[q] @ whole[i]), i) for i in whole if i != q)[:k])}
+
+
+def top_products(spark, rows, **sizes):
+    found = vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, **sizes)
+    return {(r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect()}
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(900, 6)).round(1).tolist()
     vectors[3], vectors[5][2], vectors[7][1], vectors[600:700] = None, None, float("nan"), [vectors[0]] * 100
     rows = list(enumerate(vectors))
-    found = vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
-                                             F.col("vec_id") % 50 == 0, data_block=200, query_block=7)
-    whole = {i: np.floor(256 * np.array(v)) for i, v in rows if v and None not in v and np.isfinite(np.array(v, float)).all()}
-    want = {(q, k + 1, i, -s) for q in whole if q % 50 == 0
-            for k, (s, i) in enumerate(sorted((-int(whole[q] @ whole[i]), i) for i in whole if i != q)[:5])}
-    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect()} == want
+    assert top_products(spark, rows, data_block=200, query_block=7) == best_products(rows)
+
+
+def test_top_products_leave_out_groups_that_cannot_win(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    centres = np.eye(8) * 10
+    rows = [(i, (centres[i % 7 if i % 3 else 0] + draw.normal(size=8) * 0.1).tolist()) for i in range(1200)]  # a third in one group
+    meetings, meet = [], vector_search._meetings
+    monkeypatch.setattr(vector_search, "_meetings", lambda asked, given, pairs, *more: meetings.append(
+        (len(pairs), len(asked.blocks) * len(given.blocks))) or meet(asked, given, pairs, *more))
+    assert top_products(spark, rows, data_block=50, query_block=4) == best_products(rows)
+    assert sum(n for n, _ in meetings) < meetings[0][1] / 2
+
+
+def test_top_products_of_few_rows(spark):
+    assert top_products(spark, []) == set()
+    assert top_products(spark, [(1, [1.0]), (2, [2.0])]) == set()
+    assert top_products(spark, [(50, [1.0]), (2, [2.0, 5.0]), (3, None)]) == {(50, 1, 2, 131072)}
 
 
 def test_toxic_documents_are_dropped_from_the_score_that_marks_them(spark):
