@@ -32,6 +32,7 @@ BRANCHES = 2  # minwise values by which a large node branches
 SMALL = 8     # documents that a node may hold without branching
 FINE = 1024   # minwise values of which one bit each is kept, for the documents of groups that stay apart
 DEPTH = 12    # branchings after which a node is an end node, whatever its size
+PART = 512    # documents of a node that one task compares with the node's others
 
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _DRAW = np.random.default_rng(20)
@@ -228,16 +229,24 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     parts = placed.groupBy("node", "component").agg(F.count("*").alias("size"))
     main = parts.groupBy("node").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
                                      F.count("*").alias("parts"), F.sum("size").alias("size")).where("parts > 1 and size > 2")
-    placed = stored(placed.join(main.select("node", "main"), "node").where("doc.id != first"), "similarity-rest")
+    split = F.ceil(F.col("size") / PART).alias("parts")
+    placed = stored(placed.join(main.select("node", "main", split), "node").where("doc.id != first"), "similarity-rest")
     ids = stored(placed.select(F.col("doc.id").alias("doc_id")).distinct(), "similarity-ids")
-    placed = placed.join(_fine_codes(docs, ids, size), F.col("doc.id") == F.col("_id")).select("node", "doc", "bits", "component", "main")
-    placed = stored(placed, "similarity-codes")
-    rest = placed.where("component != main").select("node", *[F.col(c).alias(f"{c}_x") for c in ("doc", "bits", "component")])
-    others = placed.select("node", *[F.col(c).alias(f"{c}_y") for c in ("doc", "bits", "component")], "main")
-    apart = rest.join(others, "node").where(
+    shared = placed.groupBy(F.col("doc.id").alias("_id")).agg(F.collect_set("node").alias("nodes"))
+    placed = placed.join(_fine_codes(docs, ids, size).join(shared, "_id"), F.col("doc.id") == F.col("_id"))
+    placed = stored(placed.select("node", "doc", "bits", "nodes", "component", "main", "parts"), "similarity-codes")
+    # A large node is split over tasks. The rows are few and small but their comparisons many, so the number of tasks is set here.
+    columns = ("doc", "bits", "nodes", "component")
+    rest = placed.where("component != main").select("node", F.pmod(F.xxhash64("doc.id"), "parts").alias("part"),
+                                                    *[F.col(c).alias(f"{c}_x") for c in columns])
+    rest = rest.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node", "part")
+    others = placed.select("node", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                           *[F.col(c).alias(f"{c}_y") for c in columns], "main")
+    apart = rest.join(others, ["node", "part"]).where(
         (F.col("component_x") != F.col("component_y"))
         & ((F.col("doc_x.id") < F.col("doc_y.id")) | (F.col("component_y") == F.col("main")))
-        & _may_link("doc_x", "doc_y", percent) & _still_may_link("bits_x", "bits_y", percent))
+        & _may_link("doc_x", "doc_y", percent) & _still_may_link("bits_x", "bits_y", percent)
+        & (F.array_min(F.array_intersect("nodes_x", "nodes_y")) == F.col("node")))  # two documents often meet in several nodes
     apart = apart.select(F.least("doc_x.id", "doc_y.id").alias("a"), F.greatest("doc_x.id", "doc_y.id").alias("b"))
     more = _confirmed(apart, docs, size, percent)
     classes = sets.select("doc_id", *keys).join(known, "doc_id", "left").select(
