@@ -2,10 +2,10 @@
 
 The automaton of a shard reads phrases word by word; the weight of a state is how often
 the words on its path follow each other, and the weight of the root is the number of all
-words. It is built from the shard's sorted phrases and travels as a list of states in that
-order, each with its depth and last word. States are dealt out by the first two words of
-their path, equal ones are united and their weights added up. Phrases are then composed
-with the same automata once more, to look up the counts of their parts.
+words. It is built from the shard's phrases, sorted by hashes of their words, and travels as
+a list of states in that order, each with its depth and last word. States are dealt out by
+the first two words of their path, equal ones are united and their weights added up. Phrases
+are then composed with the same automata once more, to look up the counts of their parts.
 
 Rare phrases are most of a text. A first pass over hashes of single words and word pairs
 finds those that are frequent in the corpus, and only phrases made of frequent pairs enter
@@ -15,7 +15,6 @@ an automaton.
 from __future__ import annotations
 
 from hashlib import blake2b
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -65,54 +64,69 @@ class Words:
         """Hash of the ``n`` + 1 words from each place, by the hashes of ``n`` words."""
         return mix(hashes * _STEP + np.r_[self.single[n:], np.zeros(min(n, self.n), np.uint64)])
 
-    def phrase(self, at: int, n: int) -> tuple[str, ...]:
-        return tuple(self.data[a:b].decode("utf-8", "surrogatepass") for a, b in zip(self.starts[at:at + n], self.ends[at:at + n]))
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as their first bytes, then their second ones and so on, which compresses better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _range_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
 def _hash_counts(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     """How often each word and pair stands in one block, in ``parts`` ranges of hashes."""
     words = Words(rows["text"], rows["lang"])
     keys, counts = np.unique(np.concatenate([words.single, words.pair[words.linked]]), return_counts=True)
-    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part = _range_of(keys, parts)
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(keys) else []
     return pd.DataFrame({"block": rows["block"].iloc[0], "part": part[cuts] if len(keys) else [],
-                         "keys": [k.view(np.uint8).reshape(-1, 8).T.tobytes() for k in np.split(keys, cuts[1:])] if len(keys) else [],
-                         "counts": [c.tobytes() for c in np.split(counts.astype(np.uint32), cuts[1:])] if len(keys) else []})
+                         "keys": [_packed(k) for k in np.split(keys, cuts[1:])] if len(keys) else [],
+                         "counts": [_packed(c) for c in np.split(counts.astype(np.uint32), cuts[1:])] if len(keys) else []})
 
 
 def _frequent(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     """Of one range of hashes: which ones of each block stand ``least`` times or more in the corpus."""
-    keys = [np.frombuffer(k, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for k in rows["keys"]]
+    keys = [_unpacked(k, np.uint64) for k in rows["keys"]]
     values, which = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]])
+    counts = np.concatenate([_unpacked(c, np.uint32) for c in rows["counts"]])
     often = (np.bincount(which, counts) >= least)[which]
-    kept = [k[o].tobytes() for k, o in zip(keys, np.split(often, np.cumsum([len(k) for k in keys])[:-1]))]
+    kept = [_packed(k[o]) for k, o in zip(keys, np.split(often, np.cumsum([len(k) for k in keys])[:-1]))]
     return pd.DataFrame({"block": rows["block"], "keys": kept})
 
 
 def _automata(rows: pd.DataFrame, known: pd.DataFrame, longest: int, parts: int) -> pd.DataFrame:
     """The automata of one block, one for each language and range of first two words."""
     words = Words(rows["text"], rows["lang"])
-    frequent = np.sort(np.concatenate([np.frombuffer(k, np.uint64) for k in known["keys"]] or [np.empty(0, np.uint64)]))
+    frequent = np.concatenate([np.empty(0, np.uint64), *[_unpacked(k, np.uint64) for k in known["keys"]]])
     live, follows = np.isin(words.single, frequent), words.linked & np.isin(words.pair, frequent)
-    phrases, hashes = [], words.single
+    found, hashes = [], words.single
     for n in range(1, longest + 1):
         at = np.flatnonzero(live)
         _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-        phrases += [(int(words.lang[i]), words.phrase(i, n), int(c)) for i, c in zip(at[first], counts)]
+        at = at[first]
+        later = [words.single[at + k] if k < n else np.zeros(len(at), np.uint64) for k in range(2, longest)]
+        found.append((at, np.full(len(at), n), counts, (words.single if n == 1 else words.pair)[at], *later))
         live = (live if n > 1 else np.ones(words.n, bool)) & np.r_[follows[n - 1:], np.zeros(min(n - 1, words.n), bool)]
         hashes = words.longer(hashes, n)
-    found = {(lang, 0): ([0], [""], [int(c)]) for lang, c in enumerate(np.bincount(words.lang, minlength=len(words.names)))}
-    for lang, path, count in sorted(phrases):
-        if len(path) < 3:
-            label = " ".join(path)
-            states = found.setdefault((lang, crc32(label.encode("utf-8", "surrogatepass")) % parts), ([], [], []))
-        else:
-            label = path[-1]
-        for column, value in zip(states, (len(path), label, count)):
-            column.append(value)
-    return pd.DataFrame([(words.names[lang], part, *states) for (lang, part), states in found.items()],
-                        columns=["lang", "part", "depths", "words", "weights"])
+    at, depth, weight, begin, *later = map(np.concatenate, zip(*found))
+    lang = words.lang[at]
+    order = np.lexsort((*later[::-1], begin, lang))  # a phrase comes right before those that it begins
+    at, depth, weight, lang, part = at[order], depth[order], weight[order], lang[order], _range_of(begin[order], parts)
+    last = at + depth - 1
+    labels = [words.data[a:b] for a, b in zip(words.starts[last].tolist(), words.ends[last].tolist())]
+    for i, k in zip(np.flatnonzero(depth == 2).tolist(), at[depth == 2].tolist()):
+        labels[i] = words.data[words.starts[k]:words.ends[k]] + b" " + labels[i]
+    cuts = np.flatnonzero(np.r_[True, (lang[1:] != lang[:-1]) | (part[1:] != part[:-1])]).tolist() if len(at) else []
+    automata = [(words.names[lang[a]], part[a], depth[a:b].astype(np.uint8).tobytes(), b"\n".join(labels[a:b]),
+                 _packed(weight[a:b].astype(np.uint32))) for a, b in zip(cuts, [*cuts[1:], len(at)])]
+    roots = np.bincount(words.lang, minlength=len(words.names)).astype(np.uint32)
+    automata += [(name, 0, b"\0", b"", _packed(roots[i:i + 1])) for i, name in enumerate(words.names)]
+    return pd.DataFrame(automata, columns=["lang", "part", "depths", "words", "weights"])
 
 
 def _union(rows: pd.DataFrame, least: int) -> pd.DataFrame:
@@ -120,7 +134,7 @@ def _union(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     total: dict[str, int] = {}
     for depths, words, weights in zip(rows["depths"], rows["words"], rows["weights"]):
         path = [""] * 8
-        for depth, word, weight in zip(depths.tolist(), words, weights.tolist()):
+        for depth, word, weight in zip(depths, words.decode("utf-8", "surrogatepass").split("\n"), _unpacked(weights, np.uint32).tolist()):
             path[depth] = phrase = word if depth < 3 else f"{path[depth - 1]} {word}"
             total[phrase] = total.get(phrase, 0) + weight
     kept = [(phrase, count) for phrase, count in total.items() if count >= least or not phrase]
@@ -143,7 +157,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4) -> DataFra
     frequent = counted.groupBy("part").applyInPandas(lambda rows: _frequent(rows, least), "block long, keys binary")
     automata = grouped.cogroup(frequent.groupBy("block")).applyInPandas(
         lambda rows, known: _automata(rows, known, longest, 4 * n),
-        "lang string, part long, depths array<int>, words array<string>, weights array<long>")
+        "lang string, part long, depths binary, words binary, weights binary")
     return automata.groupBy("lang", "part").applyInPandas(lambda rows: _union(rows, least), "lang string, phrase string, f long")
 
 

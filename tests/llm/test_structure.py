@@ -7,6 +7,8 @@ import itertools
 import random
 import re
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from batchwright.llm import collocations, conversations, suffix_blocks
@@ -87,6 +89,13 @@ def test_collocations_equal_brute_force(spark, monkeypatch, block_bytes):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_automata_travel_in_few_bytes():
+    rows = pd.DataFrame({"block": 0, "lang": "en", "text": [prose(seed, 500, 2) for seed in range(20)]})
+    known = collocations._frequent(collocations._hash_counts(rows, 1), 1)
+    automata = collocations._automata(rows, known, 4, 1)
+    assert pa.Table.from_pandas(automata, preserve_index=False).nbytes < 18 * automata["depths"].map(len).sum()
+
+
 def cheapest(rows: list[tuple[str, str]]) -> tuple[int, str]:
     """All repairs by dynamic programming over every audit, without pruning by bounds."""
     best = {("", ""): 0}  # (audit, role initials) -> cost
