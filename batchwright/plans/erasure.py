@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwright.operators.spread import spread_lookup
 from batchwright.retail.contracts import WALK_IN_CUSTOMER
 from batchwright.sinks.dated import list_batches
 from batchwright.sinks.rewrite import rewrite_folder
@@ -24,14 +25,14 @@ def erase_customers(spark: SparkSession, root: str, requested: DataFrame, stagin
     ids = requested.select("customer_id").where(F.col("customer_id") != WALK_IN_CUSTOMER).distinct()
 
     def with_ids(rows: DataFrame) -> DataFrame:
-        return rows.select("customer_id").join(ids, "customer_id", "left_semi")
+        return rows.select("customer_id").where(F.col("customer_id") != WALK_IN_CUSTOMER).join(ids, "customer_id", "left_semi")
 
     def dropped(rows: DataFrame) -> DataFrame:
         return rows.join(ids, "customer_id", "left_anti")
 
     def unlinked(rows: DataFrame) -> DataFrame:
         owner = F.when(F.col("_requested"), F.lit(WALK_IN_CUSTOMER)).otherwise(F.col("customer_id"))
-        marked = rows.join(ids.withColumn("_requested", F.lit(True)), "customer_id", "left")
+        marked = spread_lookup(rows, ids.withColumn("_requested", F.lit(True)), "customer_id", [WALK_IN_CUSTOMER])
         return marked.withColumn("customer_id", owner.cast(rows.schema["customer_id"].dataType)).select(*rows.columns)
 
     return [path for table, change in (("customers", dropped), ("transactions", unlinked))

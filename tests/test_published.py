@@ -118,3 +118,21 @@ def test_readers_see_complete_releases_only(spark, tmp_path):
     assert seen() == [("a", 5), ("b", 5)]
     write_release(spark, {"a": spark.range(2), "b": good}, root, day)
     assert seen() == [("a", 2), ("b", 5)]
+
+
+def test_erasure_spreads_the_walk_in_account(spark, tmp_path):
+    root = f"{tmp_path}/root"
+    rows = spark.range(400).select(F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(1).alias("customer_id"), F.col("id").alias("line"))
+    write_batch(rows, root, "transactions", "2024-01-31")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        (path,) = erase_customers(spark, root, spark.createDataFrame([(8,)], "customer_id long"), f"{tmp_path}/staging")
+        walk_in = spark.read.parquet(path).where("customer_id = 1")
+        assert walk_in.count() == 301
+        assert walk_in.select(F.input_file_name()).distinct().count() > 2  # the erased sale may lie in a file of its own
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
