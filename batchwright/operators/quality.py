@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 )
 
 from batchwright.contracts import ERROR, WARN, Rule, TableContract
+from batchwright.operators.prefilter import split_repeated
 
 REPORT_SCHEMA = StructType([
     StructField("table_name", StringType(), False),
@@ -189,10 +190,12 @@ def null_safe_condition(left: DataFrame, right: DataFrame, key: Sequence[str]) -
 def duplicate_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The full rows of every key carried by two or more rows, once per occurrence.
 
-    The repeated keys are found with a partial aggregate and joined back with
+    Rows whose key surely occurs once are left out before any shuffle of whole
+    rows. The repeated keys are found with a partial aggregate and joined back with
     a null-safe left-semi join, so NULL key parts match like in the count.
     Adaptive execution splits a skewed join partition when one key is hot.
     """
+    df = split_repeated(df, key)[0]
     keys = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
             .where(F.col("_rows") > 1).drop("_rows"))
     keys = keys.select(*[F.col(k).alias(f"_k_{k}") for k in key])
