@@ -130,7 +130,7 @@ def line_total_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame
 
 def invoice_total_reconciliation(transactions: DataFrame) -> DataFrame:
     """Invoices whose stated total differs from the sum of their distinct lines."""
-    per_invoice = transactions.distinct().groupBy("invoice_id").agg(
+    per_invoice = dedupe.drop_exact_duplicates(transactions).groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.round(F.sum("line_total"), 2).alias("line_sum"),
         F.min("invoice_total").alias("stated_min"),
@@ -322,7 +322,7 @@ def refund_to_sale_match(transactions: DataFrame) -> DataFrame:
     group by UTC day so a hot customer does not land in one task. The distinct
     rows' few columns are stored first, since that function reads them twice.
     """
-    lines = transactions.distinct().withColumn("_kind", line_kind()).where(F.col("_kind").isin("sale", "refund"))
+    lines = dedupe.drop_exact_duplicates(transactions).withColumn("_kind", line_kind()).where(F.col("_kind").isin("sale", "refund"))
     is_sale = F.col("_kind") == F.lit("sale")
     stream = lines.select("customer_id", "product_id", "date", "invoice_id", "line",
                           F.when(is_sale, 0).otherwise(1).alias("_is_refund"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from batchwright.functions.time import utc_day
 from batchwright.operators import cleaning
+from batchwright.operators.dedupe import drop_exact_duplicates
 from batchwright.operators.spread import heavy_values, spread_lookup
 from batchwright.plans.sales import counted_lines, line_kind, product_groups
 from batchwright.retail.lookups import CITY_NAMES, COUNTRY_NAMES
@@ -32,7 +33,7 @@ def sales_mart(transactions: DataFrame, customers: DataFrame, products: DataFram
     NULL, so no line is lost or multiplied. Ids that many lines share are spread over tasks.
     """
     heavy = heavy_values(transactions, KEYS)
-    lines = transactions.distinct().select(*LINE_COLUMNS, line_kind().alias("transaction_type"))
+    lines = drop_exact_duplicates(transactions).select(*LINE_COLUMNS, line_kind().alias("transaction_type"))
     lookups = {
         "customer_id": places(customers, "customer_id", "customer"),
         "product_id": product_groups(products),

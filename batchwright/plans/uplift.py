@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.functions.time import utc_day
+from batchwright.operators.dedupe import drop_exact_duplicates
 from batchwright.plans.sales import line_kind
 from batchwright.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def daily_group_units(transactions: DataFrame, products: DataFrame) -> DataFrame
     Exact repeats of a line count once. Lines are added up by product and day before products
     are looked up, so a product that sells a lot meets its groups once a day.
     """
-    sales = transactions.distinct().where((line_kind() == "sale") & F.col("date").isNotNull())
+    sales = drop_exact_duplicates(transactions).where((line_kind() == "sale") & F.col("date").isNotNull())
     units = sales.groupBy("product_id", utc_day("date").alias("day")).agg(F.sum("quantity").cast("long").alias("units"))
     groups = products.select("product_id", _group("category", "sub_category").alias("group")).dropna()
     groups = groups.groupBy("product_id").agg(F.collect_set("group").alias("groups"))
