@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchwright.operators.prefilter import split_by_hash
 from batchwright.session import written
 from batchwright.sinks.rewrite import is_complete
 from batchwright.sources.landing import _fs_path
@@ -39,10 +40,15 @@ def read_loads(spark: SparkSession, root: str, day: str) -> DataFrame | None:
     return rows.join(F.broadcast(newest), (F.col("load") == F.col("_load")) & F.col(day).eqNullSafe(F.col("_day"))).drop("load", "_load", "_day")
 
 
-def _versions(rows: DataFrame, key: str) -> DataFrame:
+def _hashed(rows: DataFrame, key: str) -> DataFrame:
+    """The key of each row and two hashes of the whole row, so that only these are shuffled."""
+    return rows.select(key, *[F.xxhash64(F.lit(i), *sorted(rows.columns)).alias(f"_hash{i}") for i in range(2)])
+
+
+def _versions(hashed: DataFrame, key: str) -> DataFrame:
     """What each group holds, whatever the order of its rows."""
-    hashes = [F.sum(F.xxhash64(F.lit(i), *sorted(rows.columns)).cast("decimal(20,0)")) for i in range(2)]
-    return rows.groupBy(key).agg(F.struct(F.count("*"), *hashes).alias("version"))
+    hashes = [F.sum(F.col(f"_hash{i}").cast("decimal(20,0)")) for i in range(2)]
+    return hashed.groupBy(key).agg(F.struct(F.count("*"), *hashes).alias("version"))
 
 
 def load_groups(spark: SparkSession, root: str, rows: DataFrame, key: str, day: str) -> int | None:
@@ -56,15 +62,15 @@ def load_groups(spark: SparkSession, root: str, rows: DataFrame, key: str, day:
     if stored is None:
         days, result = written(rows.select(day).distinct(), "changed-days"), rows
     else:
-        before = _matching(stored, rows.select(key).distinct(), key, "left_semi")
+        before = _matching(_hashed(stored, key), rows.select(key).distinct(), key, "left_semi")
         known = _versions(before, key).toDF("_key", "_version")
-        changed = written(_versions(rows, key).join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
+        changed = written(_versions(_hashed(rows, key), key).join(known, F.col(key).eqNullSafe(F.col("_key")), "left")
                           .where(~F.col("version").eqNullSafe(F.col("_version"))).select(key), "changed-groups")
         new = _matching(rows, changed, key, "left_semi")
         old = _matching(stored, changed, key, "left_semi")
         days = written(new.select(day).union(old.select(day)).distinct(), "changed-days")
-        kept = _matching(_matching(stored, days, day, "left_semi"), changed, key, "left_anti")
-        result = kept.unionByName(new)
+        perhaps, surely = split_by_hash(_matching(stored, days, day, "left_semi"), [key], changed.select(F.xxhash64(key)))
+        result = surely.unionByName(_matching(perhaps, changed, key, "left_anti")).unionByName(new)
     if days.isEmpty():
         return None
     load = max(_loads(spark, f"{root}/rows"), default=0) + 1
